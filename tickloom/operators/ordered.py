@@ -59,7 +59,8 @@ def previous_in_bucketed_order(df: DataFrame, keys: Sequence[str], bucket: Colum
 
     Inside a bucket ``lag`` works locally; the first row of a bucket takes the
     last value of the nearest earlier non-empty bucket of its key from a small
-    per-bucket table.
+    per-bucket table. ``order`` holds plain columns, sorted ascending with nulls
+    first (Spark's default).
     """
     keys = list(keys)
     b = "_bucket"

@@ -15,6 +15,17 @@ EXPIRY_AS_OF = dt.datetime(2026, 3, 4, 12, 0, 0)
 EXPIRY_AS_OF_MS = int((EXPIRY_AS_OF - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
 
 
+# Reference SQL (DuckDB) for the flag decoding, over the order_log table.
+ORDER_FLAGS_SQL = """
+SELECT seq, symbol, id, condition,
+       (condition & 1) <> 0 AS is_buy, (condition & 2) <> 0 AS aon,
+       (condition & 4) <> 0 AS ioc, (condition & 8) <> 0 AS stop_loss,
+       (condition & 16) <> 0 AS take_profit, (condition & 32) <> 0 AS trailing,
+       (condition & 64) <> 0 AS hidden, (op = 0 AND price = 0) AS is_market
+FROM (SELECT DISTINCT * FROM order_log)
+"""
+
+
 def _logs(spark: SparkSession, base_dir: str):
     return read_table(spark, base_dir, "order_log"), read_table(spark, base_dir, "fill_log")
 

@@ -54,12 +54,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared folder for one run of a job."""
+    """A fresh, unique, not yet existing folder under the shared folder for one run.
+
+    Writers create it; nothing else is ever written to it, so a job only removes
+    or overwrites what it made itself.
+    """
     base = shared_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()

@@ -198,15 +198,6 @@ def message_batching(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("time").alias("last_time"), payload.alias("payload"))
 
 
-def json_nested_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    msgs = mg.distinct_messages(_on(_messages(spark, base_dir), JSON_TOPICS))
-    meta = F.to_json(F.struct("topic", "offset"))
-    envelope = F.concat(F.lit('{"meta":'), meta, F.lit(',"body":'),
-                        mg.payload_text(F.col("value")), F.lit("}"))
-    wrapped = msgs.select("partition", envelope.alias("envelope"))
-    return decode_envelopes(wrapped)
-
-
 def decode_envelopes(wrapped: DataFrame) -> DataFrame:
     """``{"meta": {...}, "body": ...}`` envelopes to flat ``meta_*`` / ``body_*`` columns."""
     v = F.try_parse_json(F.col("envelope"))

@@ -41,14 +41,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``. Only when the session has none (a local
-    run) is a fresh local folder made and recorded in the session.
+    run) is a fresh local folder made and set as the session's checkpoint folder.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="tickloom-")
-        spark.conf.set(CHECKPOINT_CONF, current)
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 

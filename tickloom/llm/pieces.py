@@ -14,6 +14,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CACHE_BYTES = 96 << 20
 GROUP_CHARS = 1 << 19
 _ENTRY_BYTES = 240
+_MARKS = ".,"
 _inner_space = re.compile(r"(?<=\S) (?=\S)").split
 
 
@@ -55,13 +56,22 @@ class PieceEncoder:
                 group, chars = [], 0
         yield from self._group(group)
 
+    def _add(self, piece: str, ids: bytes) -> None:
+        self._known[piece] = ids
+        self._size += _ENTRY_BYTES + len(piece) + len(ids)
+
     def _group(self, rows: list[list[str]]) -> Iterator[bytes]:
         pieces = set().union(*rows)
         if self._size > self._limit:
             self._known, self._size = {}, 0
+        # A mark after a word is a match of its own, so the word is encoded without it.
         new = [p for p in pieces if p not in self._known]
+        marked = [p for p in new if p[-1] in _MARKS and p[:-1].isalpha()]
+        bare = {p[:-1] for p in marked}.union(" " + m for m in _MARKS) if marked else set()
+        new = [p for p in bare.union(new).difference(marked) if p not in self._known]
         for piece, ids in zip(new, self._encode([_uncut(p) for p in new]), strict=True):
-            self._known[piece] = ids
-            self._size += _ENTRY_BYTES + len(piece) + len(ids)
+            self._add(piece, ids)
+        for piece in marked:
+            self._add(piece, self._known[piece[:-1]] + self._known[" " + piece[-1]])
         for row in rows:
             yield b"".join(map(self._known.__getitem__, row))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import hashlib
 import os
 import struct
 from collections.abc import Iterable, Iterator, Sequence
@@ -195,6 +196,22 @@ def _decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
                 [*part.columns, pa.array(texts, pa.string())], names=["doc_id", "n_tokens", "ids", "text"])
 
 
+def _encode_and_decode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                texts.append(batch.slice(at, 1000).column(1))
+                yield batch.slice(at, 1000)
+
+    texts: list[pa.Array] = []
+    for coded in _decode(_encode(parts(), path), path):
+        decoded = coded.column(3).to_pylist()
+        same = [a == b for a, b in zip(texts.pop(0).to_pylist(), decoded, strict=True)]
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in decoded]
+        yield pa.RecordBatch.from_arrays([*coded.columns[:3], pa.array(same), pa.array(digests, pa.string())],
+                                         names=["doc_id", "n_tokens", "ids", "same", "text_sha256"])
+
+
 def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Encode whole texts without special tokens.
@@ -228,8 +245,15 @@ def bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encode_and_verify(docs: DataFrame) -> DataFrame:
-    """``docs`` with their ``token_ids``, and whether decoding them gives the text back."""
+    """Token ids of ``docs(doc_id, text)``, checked by decoding them.
+
+    Returns ``doc_id, n_tokens, ids, text_sha256``, the digest of the decoded text; a text
+    that does not come back fails the job. Null texts count as empty.
+    """
     path = rank_file()
-    coded = decode_documents(encode_documents(docs, path), path).select(
-        "doc_id", "n_tokens", F.col("ids").alias("token_ids"), F.col("text").alias("decoded_text"))
-    return coded
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = texts.mapInArrow(partial(_encode_and_decode, path=path),
+                               "doc_id long, n_tokens long, ids binary, same boolean, text_sha256 string")
+    checked = F.when(F.col("same"), F.col("ids")).otherwise(
+        F.raise_error(F.concat(F.lit("text does not decode to itself: document "), F.col("doc_id").cast("string"))))
+    return decoded.select("doc_id", "n_tokens", checked.alias("ids"), "text_sha256")

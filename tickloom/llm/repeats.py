@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +66,7 @@ def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Hashes of all windows that hold a shared anchor at their first period of places."""
     for batch in batches:
+        batch = batch.filter(pa.compute.is_valid(batch.column(2)))
         ids = batch.column(0).to_numpy()
         for block in word_blocks(batch.column(1)):
             places, row = _flat_lists(batch.column(2), block.first, len(block.bounds) - 1)
@@ -139,7 +141,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 F.max("doc_id").over(by_anchor).alias("high")).where("low < high")
 
     by_passage = Window.partitionBy("passage", "check")
-    repeated = named.join(_places_by_document(shared), "doc_id").select("doc_id", "text", "places") \
+    # Both joins deal the whole texts out alike, so they are exchanged only once.
+    repeated = texts.join(_places_by_document(shared), "doc_id", "left").select("doc_id", "text", "places") \
         .mapInArrow(partial(_windows, window=window), "passage long, check int, doc_id long, place int") \
         .select("doc_id", "place", F.min("doc_id").over(by_passage).alias("low")).where("low < doc_id")
 

@@ -27,10 +27,13 @@ from tickloom.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 SKETCH_SIZE = 32
-NEIGHBOURS = 4
+NEIGHBOURS = 3
 # Pairs whose estimated similarity is lower are not verified: five standard
 # deviations of a 32-value sketch below the threshold.
 MIN_ESTIMATE = 0.5
+# A document similar enough to another shares most of its lists; one that shares a
+# smaller part of them has no link. The margin is as wide as that of the estimate.
+MIN_SHARED = 0.3
 
 _SKETCH_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
 
@@ -102,14 +105,19 @@ def _verify(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator
 
 def candidate_pairs(sketches: DataFrame, width: int = NEIGHBOURS) -> DataFrame:
     """Pairs ``(a, b)`` worth comparing, from inverted lists over ``(doc_id, sketch)``."""
-    lists = saved(sketches.where("size(sketch) > 1").select("doc_id", F.explode(F.expr(
-        "transform(sequence(0, size(sketch) - 2), i -> struct("
-        "xxhash64(sketch[i], sketch[i + 1]) as key, slice(sketch, i + 3, 4) as rest))")
-    ).alias("entry")).select("entry.key", "doc_id", "entry.rest"), "lists")
-    heads = saved(lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n"))
-                  .where("n > 1").select("key", "head"), "heads")
-    shared = saved(lists.join(heads, "key"), "shared")
-    stars = shared.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
+    lists = saved(sketches.where("size(sketch) > 1").select(
+        "doc_id", (F.size("sketch") - 1).alias("own"), F.explode(F.expr(
+            "transform(sequence(0, size(sketch) - 2), i -> struct("
+            "xxhash64(sketch[i], sketch[i + 1]) as key, slice(sketch, i + 3, 4) as rest))")).alias("entry"))
+        .select("entry.key", "doc_id", "entry.rest", "own"), "lists")
+    several = saved(lists.groupBy("key").count().where("count > 1").select("key"), "shared-keys")
+    shared = saved(lists.join(several, "key"), "shared-lists")
+    supported = shared.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own")) \
+        .where(F.col("n") >= MIN_SHARED * F.col("own")).select("doc_id")
+    shared = saved(shared.join(supported, "doc_id", "left_semi").select("key", "doc_id", "rest"), "supported-lists")
+    heads = shared.groupBy("key").agg(F.min("doc_id").alias("head"))
+    stars = shared.join(heads, "key").where("doc_id != head") \
+        .select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
     ordered = shared.repartitionByRange("key", "rest", "doc_id") \
         .sortWithinPartitions("key", "rest", "doc_id").select("key", "doc_id")
     near = ordered.mapInArrow(partial(_neighbours, width=width), "a long, b long")

@@ -1,19 +1,19 @@
-"""Join helpers: broadcast only behind a checked size."""
+"""Join helpers."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side above this many rows is joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def join_keyed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``keys`` where null equals null; the keys of ``left`` stay.
 
-    The count reads only the small side (a dimension or parameter table); a side
-    that grows past the limit falls back to a shuffle join chosen by AQE.
+    The other columns of ``right`` must have names of their own.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    other = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return left.join(other, same, how).drop(*[f"_right_{k}" for k in keys])

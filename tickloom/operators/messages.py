@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import protowire, temporal
+from tickloom.operators.joins import join_keyed
 from tickloom.operators.ordered import bucketed_running
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
@@ -64,6 +65,17 @@ def payload_text(value: Column) -> Column:
 
 # ---------------------------------------------------------------- JSON
 
+def parse_json_text(text: Column) -> Column:
+    """The one JSON value that ``text`` consists of, else NULL.
+
+    The parser stops after the first value. Inside an object and inside an array,
+    whatever follows it is an error.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return F.when(alone, F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant"))
+
+
 def _variant_kind(x: Column) -> Column:
     return F.schema_of_variant(x)
 
@@ -112,7 +124,7 @@ def judge_json(messages: DataFrame, fields=SENSOR_FIELDS) -> DataFrame:
     not JSON, ``schema`` for JSON that breaks the declared fields or types.
     """
     names = [f[0] for f in fields]
-    with_v = messages.withColumn("_v", F.try_parse_json(payload_text(F.col("value"))))
+    with_v = messages.withColumn("_v", parse_json_text(payload_text(F.col("value"))))
     elems = json_elements(F.col("_v"))
 
     def elem_ok(e):
@@ -144,7 +156,7 @@ def accepted_json_rows(judged: DataFrame) -> DataFrame:
 def lenient_json_objects(messages: DataFrame, fields=SENSOR_FIELDS,
                          extra_text: Sequence[str] = ()) -> DataFrame:
     """Per message: ``parsed`` (one JSON object) and its fields, NULL where absent or mistyped."""
-    v = F.try_parse_json(payload_text(F.col("value")))
+    v = parse_json_text(payload_text(F.col("value")))
     with_v = messages.withColumn("_v", v).withColumn(
         "_m", F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
     cols = [F.col("_m").isNotNull().alias("parsed")]
@@ -159,7 +171,7 @@ def lenient_json_objects(messages: DataFrame, fields=SENSOR_FIELDS,
 
 def lenient_json_elements(messages: DataFrame, fields=SENSOR_FIELDS) -> DataFrame:
     """One row per object of each valid JSON payload (a lone object counts as one)."""
-    with_v = messages.withColumn("_v", F.try_parse_json(payload_text(F.col("value"))))
+    with_v = messages.withColumn("_v", parse_json_text(payload_text(F.col("value"))))
     exploded = with_v.select(*messages.columns, F.posexplode(json_elements(F.col("_v")))
                              .alias("elem", "_e"))
     m = F.try_variant_get(F.col("_e"), "$", "map<string,variant>")
@@ -315,7 +327,7 @@ def reassemble_lines(chunks: DataFrame) -> DataFrame:
         F.array_join(F.transform(F.array_sort(F.collect_list(
             F.struct("partition", "offset", "_i", "_piece"))), lambda s: s["_piece"]), "")
          .alias("_latin"))
-    lines = lines.join(totals, ["topic", "key", "conn_no"]).where(F.col("line_no") < F.col("_lines"))
+    lines = join_keyed(lines, totals, ["topic", "key", "conn_no"]).where(F.col("line_no") < F.col("_lines"))
     text = F.make_valid_utf8(F.encode(F.col("_latin"), "ISO-8859-1").cast("string"))
     return lines.select("topic", "key", F.col("conn_no").cast("int").alias("conn_no"),
                         F.col("line_no").cast("int").alias("line_no"), text.alias("line"))

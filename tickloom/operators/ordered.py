@@ -5,7 +5,8 @@ one task. When one channel or symbol holds a large share of the rows, that task
 is the whole job. ``bucketed_running`` splits each key into ordered buckets
 (a coarse function of the order column, such as ``seq div 65536`` or the hour),
 numbers rows inside ``(key, bucket)``, and adds the totals of earlier buckets
-from a small per-bucket table. The result equals the plain window exactly.
+from a small per-bucket table. The result equals the plain window exactly; rows with
+null keys form a group, as they do in a window.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import join_keyed
+
 
 def bucketed_running(df: DataFrame, keys: Sequence[str], bucket: Column,
                      order: Sequence[Column], sums: Sequence[str] = (),
@@ -44,7 +47,7 @@ def bucketed_running(df: DataFrame, keys: Sequence[str], bucket: Column,
         *[F.coalesce(F.sum(f"_bs_{c}").over(w_prev), F.lit(0)).alias(f"_off_{c}")
           for c in sums])
 
-    joined = local.join(offsets, on=[*keys, b], how="inner")
+    joined = join_keyed(local, offsets, [*keys, b])
     out = joined.withColumn(index_name, F.col("_lrn") + F.col("_off"))
     for c in sums:
         out = out.withColumn(f"{c}_running", F.col(f"_l_{c}") + F.col(f"_off_{c}"))
@@ -73,7 +76,7 @@ def previous_in_bucketed_order(df: DataFrame, keys: Sequence[str], bucket: Colum
         F.max_by(F.col(value), order_struct).alias("_last"))
     w_prev = Window.partitionBy(*keys).orderBy(b)
     carry = last_per_bucket.select(*keys, b, F.lag("_last").over(w_prev).alias("_carry"))
-    joined = local.join(carry, on=[*keys, b], how="inner")
+    joined = join_keyed(local, carry, [*keys, b])
     out = joined.withColumn(
         out_name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
     return out.drop(b, "_lag", "_first", "_carry")

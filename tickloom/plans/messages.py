@@ -1,8 +1,8 @@
 """Message jobs over the ``broker_messages`` and ``tag_readings`` tables.
 
-The ingest jobs read the broker log as a stream, drop redeliveries with
-watermarked de-duplication, split each micro-batch into accepted rows and a
-quarantine, and write both with replay-safe sinks under a checkpoint.
+The ingest jobs read the broker log as a stream, leave out messages that are stored
+already, split each micro-batch into accepted rows and a quarantine, and write both
+with replay-safe sinks under a checkpoint.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ CSV_TOPICS = "fleet/+/csv"
 PROTO_TOPICS = "fleet/+/proto"
 STATUS_TOPICS = "fleet/+/status/+"
 CAPTURE_PREFIX = "capture/"
-# Redeliveries arrive at most about an hour late; state is kept twice as long.
-REDELIVERY_HORIZON = "2 hours"
 # Consumer-group position used for lag: first offset after this log time.
 COMMITTED_AFTER = dt.datetime(2026, 3, 5, 0, 0, 0)
 ASSIGNED_TOPICS = ("fleet/site1/json", "fleet/site2/csv")
@@ -62,38 +60,49 @@ def _on(df: DataFrame, topic_filter: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, base_dir: str, label: str, topic_filter: str,
-            judge, accepted) -> DataFrame:
-    out = run_dir(spark, label)
-    stream = _on(runner.stream_table(spark, base_dir, "broker_messages"), topic_filter)
-    stream = (stream.withColumn("_et", runner.event_time("timestamp"))
-              .withWatermark("_et", REDELIVERY_HORIZON)
-              .dropDuplicates([*mg.MESSAGE_KEY, "_et"]).drop("_et"))
-    rows_sink = runner.batch_sink(f"{out}/rows")
-    bad_sink = runner.batch_sink(f"{out}/quarantine")
+            judge, accepted, target: str | None) -> DataFrame:
+    """Stream new messages into ``target/rows`` and ``target/quarantine``.
+
+    A message counts once however late it comes or comes again: each batch leaves out
+    the keys that earlier batches stored. With the same ``target``, a later call goes on
+    where the last one stopped. Without one, a new folder is filled.
+    """
+    out = target or run_dir(spark, label)
+    bad_columns = [*mg.MESSAGE_KEY, "value", "reason"]
+    judged_log = judge(_on(_messages(spark, base_dir), topic_filter))
+    sinks = {f"{out}/rows": accepted(judged_log).schema,
+             f"{out}/quarantine": judged_log.select(bad_columns).schema}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge(batch).persist()
-        rows_sink(accepted(judged), batch_id)
-        bad_sink(judged.where(F.col("reason").isNotNull())
-                 .select(*mg.MESSAGE_KEY, "value", "reason"), batch_id)
+        new = batch.dropDuplicates(mg.MESSAGE_KEY)
+        for path, schema in sinks.items():
+            stored = runner.read_sink(batch.sparkSession, path, schema, before=batch_id)
+            new = new.join(stored.select(*mg.MESSAGE_KEY), mg.MESSAGE_KEY, "left_anti")
+        judged = judge(new).persist()
+        rows, bad = accepted(judged), judged.where(F.col("reason").isNotNull()).select(bad_columns)
+        for path, part in zip(sinks, (rows, bad), strict=True):
+            runner.batch_sink(path)(part, batch_id)
         judged.unpersist()
 
+    stream = _on(runner.stream_table(spark, base_dir, "broker_messages"), topic_filter)
     runner.run_available_now(stream, handle, f"{out}/checkpoint")
-    return runner.read_sink(spark, f"{out}/rows")
+    return runner.read_sink(spark, f"{out}/rows", sinks[f"{out}/rows"])
 
 
-def sensor_json_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _ingest(spark, base_dir, "sensor_json", JSON_TOPICS, mg.judge_json, mg.accepted_json_rows)
+def sensor_json_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, base_dir, "sensor_json", JSON_TOPICS, mg.judge_json,
+                   mg.accepted_json_rows, target)
 
 
-def sensor_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _ingest(spark, base_dir, "sensor_csv", CSV_TOPICS, mg.judge_csv, mg.accepted_csv_rows)
+def sensor_csv_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, base_dir, "sensor_csv", CSV_TOPICS, mg.judge_csv,
+                   mg.accepted_csv_rows, target)
 
 
-def sensor_proto_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def sensor_proto_ingest(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     ship_package(spark)
     return _ingest(spark, base_dir, "sensor_proto", PROTO_TOPICS, mg.judge_proto,
-                   mg.proto_sample_rows)
+                   mg.proto_sample_rows, target)
 
 
 def protobuf_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,7 +209,7 @@ def message_batching(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_envelopes(wrapped: DataFrame) -> DataFrame:
     """``{"meta": {...}, "body": ...}`` envelopes to flat ``meta_*`` / ``body_*`` columns."""
-    v = F.try_parse_json(F.col("envelope"))
+    v = mg.parse_json_text(F.col("envelope"))
     parsed = wrapped.select("partition", v.alias("_v")).where(F.col("_v").isNotNull())
     rows = parsed.select(
         "partition",

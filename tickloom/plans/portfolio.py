@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import broadcast_if_small
 from tickloom.sources.tables import read_table
 
 LINEAR_COEF = -0.01
@@ -58,7 +57,7 @@ def linear_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     w = _weights(spark, base_dir)
     var = _cov(spark, base_dir).where(F.col("asset_i") == F.col("asset_j")) \
         .select(F.col("asset_i").alias("asset"), F.col("q").alias("coef"))
-    j = w.join(broadcast_if_small(var), "asset", "left")
+    j = w.join(var, "asset", "left")
     return j.groupBy("candidate_id").agg(
         F.sum(F.coalesce(F.col("coef"), F.lit(0.0)) * F.col("weight")).alias("expr"),
         F.sum("weight").alias("total_weight"))
@@ -68,7 +67,7 @@ def candidate_objectives(w: DataFrame, cov: DataFrame) -> DataFrame:
     """``x'Qx + linear`` per candidate: self-join of its weights on the covariance pairs."""
     a = w.select("candidate_id", F.col("asset").alias("asset_i"), F.col("weight").alias("wi"))
     b = w.select("candidate_id", F.col("asset").alias("asset_j"), F.col("weight").alias("wj"))
-    pairs = a.join(broadcast_if_small(cov), "asset_i").join(b, ["candidate_id", "asset_j"])
+    pairs = a.join(cov, "asset_i").join(b, ["candidate_id", "asset_j"])
     quad = pairs.groupBy("candidate_id").agg(F.sum(F.col("q") * F.col("wi") * F.col("wj")).alias("_q"))
     even = (F.substring("asset", -1, 1).cast("int") % 2) == 0
     lin = w.groupBy("candidate_id").agg(
@@ -90,7 +89,7 @@ def constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:
     sectors = read_table(spark, base_dir, "securities").where(F.col("sector").isNotNull()) \
         .select(F.col("code").alias("asset"), "sector")
     sector_names = sorted(r[0] for r in sectors.select("sector").distinct().collect())
-    ws = w.join(broadcast_if_small(sectors), "asset", "left")
+    ws = w.join(sectors, "asset", "left")
     agg = ws.groupBy("candidate_id").agg(
         F.sum("weight").alias("total"),
         F.min(F.least(F.col("weight"), F.lit(WEIGHT_MAX) - F.col("weight"))).alias("bounds_slack"),

@@ -9,30 +9,28 @@ from tickloom.session import run_dir
 from tickloom.streaming import runner
 
 
-def tag_latest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+READING = "tag string, time timestamp_ntz, value double, quality int"
+
+
+def tag_latest_stream(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the winning reading per tag from each micro-batch into a versioned table.
 
-    Each batch reduces to one row per tag (``max_by``), is merged with the current
-    table under the same ordering (a late, older reading never replaces a newer
-    one), and is written as version ``batch_id``; a replayed batch rewrites the
-    same version from the same inputs. The result is the newest version.
+    Each batch reduces to one row per tag (``max_by``), is merged with the last finished
+    version under the same ordering (a late, older reading never replaces a newer
+    one), and is written as the next version; a replayed batch rewrites its own version
+    from the same inputs. With the same ``target``, a later call goes on where the last
+    one stopped. The result is the newest version.
     """
-    out = run_dir(spark, "tag_latest_stream")
-    stream = runner.stream_table(spark, base_dir, "tag_readings")
-    state = {"version": None}
+    out = target or run_dir(spark, "tag_latest_stream")
+
+    def version(session: SparkSession, before: int | None = None) -> DataFrame:
+        known = [b for b in runner.finished_batches(session, f"{out}/state") if before is None or b < before]
+        return session.read.schema(READING).parquet(f"{out}/state/{runner.BATCH_COLUMN}={known[-1]}") \
+            if known else session.createDataFrame([], READING)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = batch.sparkSession.read.parquet(f"{out}/v={state['version']}") \
-            if state["version"] is not None else None
-        rows = latest_readings(batch)
-        merged = rows if current is None else latest_readings(current.unionByName(rows))
-        merged.write.mode("overwrite").parquet(f"{out}/v={batch_id}")
-        state["version"] = batch_id
-
-    runner.run_available_now(stream, upsert, f"{out}/_checkpoint")
-    if state["version"] is None:
-        return latest_readings(stream.sparkSession.createDataFrame(
-            [], "tag string, time timestamp_ntz, value double, quality int"))
-    return spark.read.parquet(f"{out}/v={state['version']}").select("tag", "time", "value",
-                                                                     "quality")
+        merged = latest_readings(version(batch.sparkSession, batch_id).unionByName(latest_readings(batch)))
+        runner.batch_sink(f"{out}/state")(merged, batch_id)
 
+    runner.run_available_now(runner.stream_table(spark, base_dir, "tag_readings"), upsert, f"{out}/checkpoint")
+    return version(spark).select("tag", "time", "value", "quality")

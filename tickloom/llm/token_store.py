@@ -78,12 +78,15 @@ def _serialized(texts: Sequence[str | None], path: str, end_id: int) -> Iterator
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
                      size: int = DICTIONARY_BYTES) -> bytes:
-    """Train a shared dictionary on the ids of at most ``SAMPLE_DOCUMENTS`` short documents.
+    """Train a shared dictionary on the ids of at most ``SAMPLE_DOCUMENTS`` short texts.
 
-    Empty when there are too few documents to train one.
+    Copies of a text count once. Empty when there are too few texts to train one.
     """
-    sample = docs.where(F.length("text").between(1, SAMPLE_CHARS)) \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).select("text").collect()
+    short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select(F.xxhash64("text").alias("key"), "text")
+    # Keys are drawn first, so that only the texts of the sample leave their tasks.
+    keys = short.select("key").distinct().orderBy("key").limit(SAMPLE_DOCUMENTS)
+    sample = short.join(F.broadcast(keys), "key").groupBy("key").agg(F.min("text").alias("text")) \
+        .orderBy("key").collect()
     rows = list(_serialized([r.text for r in sample], tokenizer_path, end_id))
     try:
         return zstandard.train_dictionary(size, rows).as_bytes()

@@ -80,3 +80,22 @@ def previous_in_bucketed_order(df: DataFrame, keys: Sequence[str], bucket: Colum
     out = joined.withColumn(
         out_name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
     return out.drop(b, "_lag", "_first", "_carry")
+
+
+def last_known_in_bucketed_order(df: DataFrame, keys: Sequence[str], bucket: Column,
+                                 order: Sequence[Column], value: str, out_name: str) -> DataFrame:
+    """The latest non-null ``value`` per ``keys`` up to each row in ``order``, skew-safe.
+
+    Rows without one in their own bucket take the last of the earlier buckets from a
+    small per-bucket table. ``order`` holds plain columns, sorted ascending with nulls first.
+    """
+    keys, b = list(keys), "_bucket"
+    data = df.withColumn(b, bucket)
+    until = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = data.withColumn(out_name, F.last(value, ignorenulls=True).over(until))
+    last_per_bucket = data.groupBy(*keys, b).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_per_bucket.select(*keys, b, F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    return join_keyed(local, carry, [*keys, b]) \
+        .withColumn(out_name, F.coalesce(out_name, "_carry")).drop(b, "_carry")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators import archives
+from tickloom.session import run_dir, ship_package
 from tickloom.sources.tables import read_table
 
 LISTING_PREFIX = "landing/dt=20260303/"
@@ -34,3 +36,38 @@ def object_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def object_read(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_range(read_table(spark, base_dir, "raw_objects"), READ_OFFSET, READ_LENGTH)
+
+
+def zip_expand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members of every fetched ZIP archive."""
+    ship_package(spark)
+    return archives.expand_objects(read_table(spark, base_dir, "raw_objects").where(
+        F.col("path").endswith(".zip") & F.col("content").isNotNull()))
+
+
+def load_objects(spark: SparkSession, base_dir: str) -> str:
+    """Load all objects, each wholly or not at all, and return the new folder of the result.
+
+    ``rows`` is partitioned by the date of ``ts``; ``report`` says how each object fared.
+    """
+    ship_package(spark)
+    out = run_dir(spark, "object-load")
+    objects = read_table(spark, base_dir, "raw_objects")
+    archives.judge_objects(objects).write.parquet(f"{out}/texts")
+    judged = spark.read.parquet(f"{out}/texts")
+    archives.load_report(objects, judged).write.parquet(f"{out}/report")
+    rows = archives.loaded_rows(judged, spark.read.parquet(f"{out}/report"))
+    rows.withColumn("date", F.to_date("ts")).write.partitionBy("date").parquet(f"{out}/rows")
+    return out
+
+
+def object_bulk_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sensor rows of all objects that loaded."""
+    path = f"{load_objects(spark, base_dir)}/rows"
+    schema = archives.LOADED_SCHEMA
+    return spark.read.schema(f"{schema}, date date").parquet(path).drop("date")
+
+
+def object_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error code and row count of every object of a bulk load."""
+    return spark.read.parquet(f"{load_objects(spark, base_dir)}/report")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.pieces import PATTERN, PieceEncoder
+from tickloom.llm.workers import kept_model
 from tickloom.session import ship_package
 from tickloom.sources.tables import read_table
 
@@ -140,9 +141,7 @@ class Transducer:
         return ids[::-1]
 
 
-@lru_cache(maxsize=2)
 def _encoder(path: str) -> PieceEncoder:
-    """One encoder per worker process and vocabulary."""
     transducer = Transducer(load_ranks(path))
     matches = regex.compile(PATTERN).findall
 
@@ -175,7 +174,7 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
-            ids = list(_encoder(path)(part.column(1).to_pylist()))
+            ids = list(kept_model(_encoder, path)(part.column(1).to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()),
                  pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])

@@ -14,7 +14,7 @@ import hashlib
 import os
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.pieces import PieceEncoder
+from tickloom.llm.workers import kept_model
 from tickloom.session import run_dir, ship_package
 from tickloom.sources.tables import read_table
 
@@ -40,9 +41,7 @@ _BLOCK_SCHEMA = ("block long, first_id long, last_id long, dictionary_hash strin
                  "n_tokens array<long>, ends array<long>, frames binary")
 
 
-@lru_cache(maxsize=2)
 def _encoder(path: str) -> PieceEncoder:
-    """One encoder per worker process and vocabulary."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -73,7 +72,7 @@ def _encoder(path: str) -> PieceEncoder:
 def _serialized(texts: Sequence[str | None], path: str, end_id: int) -> Iterator[bytes]:
     """Ids of each text and the end id, as little-endian unsigned 32-bit integers."""
     end = np.array([end_id], dtype="<u4").tobytes()
-    return (ids + end for ids in _encoder(path)(texts))
+    return (ids + end for ids in kept_model(_encoder, path)(texts))
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,

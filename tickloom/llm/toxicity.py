@@ -11,13 +11,14 @@ with the same evidence.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.tables import saved
+from tickloom.llm.workers import kept_model
 from tickloom.session import ship_package
 from tickloom.sources.tables import read_table
 
@@ -132,13 +133,8 @@ class Scanner:
         return QUOTED
 
 
-@lru_cache(maxsize=2)
-def _scanner(terms: tuple[str, ...], stems: tuple[str, ...]) -> Scanner:
-    return Scanner(terms, stems)
-
-
 def _scan(batches: Iterator[pa.RecordBatch], terms: tuple[str, ...], stems: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    scanner = _scanner(terms, stems)
+    scanner = kept_model(Scanner, terms, stems)
     for batch in batches:
         found = [scanner.evidence(t.as_py()) for t in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())],

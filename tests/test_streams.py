@@ -9,6 +9,7 @@ import pytest
 from helpers import as_multiset
 from tickloom.plans import feed, messages
 from tickloom.session import run_dir
+from tickloom.streaming import feed as feed_streams
 from tickloom.streaming import tags
 
 
@@ -17,7 +18,8 @@ from tickloom.streaming import tags
     (messages.sensor_json_ingest, "broker_messages", "timestamp"),
     (messages.sensor_csv_ingest, "broker_messages", "timestamp"),
     (messages.sensor_proto_ingest, "broker_messages", "timestamp"),
-    (tags.tag_latest_stream, "tag_readings", "time")])
+    (tags.tag_latest_stream, "tag_readings", "time"),
+    (feed_streams.sequence_gaps_stream, "feed_ticks", "recv_time")])
 def test_restart_loses_and_repeats_nothing(spark, small_dir, tmp_path, job, table, time, newest_first):
     rows = pq.read_table(os.path.join(small_dir, f"{table}.parquet"))
     middle = sorted(rows[time].to_pylist())[rows.num_rows // 2]
@@ -39,3 +41,8 @@ def test_feed_files_are_sorted_and_runs_append(spark, small_dir):
         keys = [(r["channel"], r["seq"] is None, r["seq"] or 0, r["orig_time"]) for r in part]
         assert keys == sorted(keys)
     assert spark.read.parquet(target).count() == 2 * n
+
+
+def test_streamed_gaps_equal_those_of_the_whole_table(spark, small_dir):
+    streamed = feed_streams.sequence_gaps_stream(spark, small_dir)
+    assert as_multiset(streamed.collect()) == as_multiset(feed.sequence_gaps(spark, small_dir).collect())

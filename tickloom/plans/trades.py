@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import trades
+from tickloom.session import ship_package
 from tickloom.sources.tables import read_table
 
 # Reference SQL (DuckDB) over the feed_ticks table.
@@ -41,6 +42,18 @@ SELECT code, channel, seq, orig_time, price, volume, quote_time, bid, ask,
 FROM j
 """
 
+RETURN_COVARIANCE_SQL = r"""
+WITH e AS (SELECT regexp_replace(code, '\.(SH|SZ)$', '') AS code, orig_time, channel, seq, price,
+                  orig_time // 10000000 * 2 + CAST(orig_time // 100000 % 100 >= 30 AS INT) AS slot
+           FROM feed_ticks WHERE kind = 'execution' AND price > 0),
+held AS (SELECT code, s.slot, last(price ORDER BY orig_time, channel NULLS FIRST, seq NULLS FIRST, price) AS price
+         FROM (SELECT DISTINCT slot FROM e) s JOIN e ON e.slot <= s.slot GROUP BY ALL),
+r AS (SELECT code, slot, price / lag(price) OVER (PARTITION BY code ORDER BY slot) - 1 AS r FROM held)
+SELECT a.code AS asset_i, b.code AS asset_j, covar_samp(a.r, b.r) AS q, count(*) AS n
+FROM r a JOIN r b ON a.slot = b.slot AND a.r IS NOT NULL AND b.r IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
 
 def trade_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return trades.trade_bars(read_table(spark, base_dir, "feed_ticks"))
@@ -48,3 +61,8 @@ def trade_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def execution_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return trades.execution_quality(read_table(spark, base_dir, "feed_ticks"))
+
+
+def return_covariance(spark: SparkSession, base_dir: str) -> DataFrame:
+    ship_package(spark)
+    return trades.return_covariance(read_table(spark, base_dir, "feed_ticks"))

@@ -18,6 +18,23 @@ CC_THRESHOLD = 0.95
 MAX_TEMPLATES = 100_000
 FRAME_KEYS = ["sid", "run_no", "block_no"]
 
+# Reference SQL (DuckDB): the Fourier sums written out.
+NOISE_SPECTRUM_SQL = """
+WITH s AS (SELECT sid, rate, ts, max(value) AS x FROM wave_samples
+           WHERE value IS NOT NULL AND NOT isnan(value) AND rate > 0 GROUP BY ALL),
+b AS (SELECT *, coalesce(abs((epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 1000.0 - 1000.0 / rate) >= 1, true) AS brk
+      FROM s WINDOW w AS (PARTITION BY sid, rate ORDER BY ts)),
+r AS (SELECT *, sum(CAST(brk AS INT)) OVER (PARTITION BY sid, rate ORDER BY ts) AS run FROM b),
+p AS (SELECT *, row_number() OVER (PARTITION BY sid, rate, run ORDER BY ts) - 1 AS pos FROM r),
+w AS (SELECT sid, rate, run, pos // 256 AS win, pos % 256 AS n,
+             x - avg(x) OVER (PARTITION BY sid, rate, run, pos // 256) AS x,
+             count(*) OVER (PARTITION BY sid, rate, run, pos // 256) AS size FROM p),
+f AS (SELECT sid, rate, run, win, k, sum(x * cos(2 * pi() * k * n / 256)) AS re, sum(x * sin(2 * pi() * k * n / 256)) AS im
+      FROM w, (SELECT unnest(range(1, 129)) AS k) WHERE size = 256 GROUP BY ALL)
+SELECT sid, rate, k, k * rate / 256 AS freq, avg(re * re + im * im) / 256 AS power, count(*) AS windows
+FROM f GROUP BY ALL
+"""
+
 
 def _samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "wave_samples")
@@ -47,6 +64,11 @@ def waveform_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return wf.run_segments(_runs(spark, base_dir))
 
 
+def noise_spectrum(spark: SparkSession, base_dir: str) -> DataFrame:
+    ship_package(spark)
+    return wf.noise_spectrum(_samples(spark, base_dir))
+
+
 def waveform_pack(spark: SparkSession, base_dir: str) -> DataFrame:
     return wf.pack_series(wf.clean_samples(_samples(spark, base_dir)))
 

@@ -23,14 +23,10 @@ def tag_latest_stream(spark: SparkSession, base_dir: str, target: str | None = N
     """
     out = target or run_dir(spark, "tag_latest_stream")
 
-    def version(session: SparkSession, before: int | None = None) -> DataFrame:
-        known = [b for b in runner.finished_batches(session, f"{out}/state") if before is None or b < before]
-        return session.read.schema(READING).parquet(f"{out}/state/{runner.BATCH_COLUMN}={known[-1]}") \
-            if known else session.createDataFrame([], READING)
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merged = latest_readings(version(batch.sparkSession, batch_id).unionByName(latest_readings(batch)))
+        merged = latest_readings(runner.read_version(batch.sparkSession, f"{out}/state", READING, batch_id)
+                                 .unionByName(latest_readings(batch)))
         runner.batch_sink(f"{out}/state")(merged, batch_id)
 
     runner.run_available_now(runner.stream_table(spark, base_dir, "tag_readings"), upsert, f"{out}/checkpoint")
-    return version(spark).select("tag", "time", "value", "quality")
+    return runner.read_version(spark, f"{out}/state", READING).select("tag", "time", "value", "quality")

@@ -9,8 +9,8 @@ import pytest
 from helpers import as_multiset
 from tickloom.plans import feed, messages
 from tickloom.session import run_dir
+from tickloom.streaming import devices, tags
 from tickloom.streaming import feed as feed_streams
-from tickloom.streaming import tags
 
 
 @pytest.mark.parametrize("newest_first", [True, False])
@@ -19,6 +19,7 @@ from tickloom.streaming import tags
     (messages.sensor_csv_ingest, "broker_messages", "timestamp"),
     (messages.sensor_proto_ingest, "broker_messages", "timestamp"),
     (tags.tag_latest_stream, "tag_readings", "time"),
+    (devices.device_outages, "broker_messages", "timestamp"),
     (feed_streams.sequence_gaps_stream, "feed_ticks", "recv_time")])
 def test_restart_loses_and_repeats_nothing(spark, small_dir, tmp_path, job, table, time, newest_first):
     rows = pq.read_table(os.path.join(small_dir, f"{table}.parquet"))

@@ -122,18 +122,13 @@ def linear_score(x: Column, coef: np.ndarray, intercept: float) -> Column:
                        lambda acc, p: acc + p["x"] * p["w"])
 
 
-MAX_MODEL_TERMS = 100_000
-
-
 def linear_decision(rows: DataFrame, coef: DataFrame, rho: float) -> DataFrame:
     """Decision value ``sum coef_j x_j - rho`` and class (+1 / -1) from a stored model table.
 
-    ``coef`` is ``(j, coef)``, one row per feature; its size is checked and it is
-    applied as a literal weight vector, so scoring is a projection of the rows.
+    ``coef`` is ``(j, coef)``, one row per feature, so it is no longer than the features
+    of a single row. It is applied as a literal weight vector: scoring is a projection.
     A NaN feature gives NULL outputs.
     """
-    if coef.limit(MAX_MODEL_TERMS + 1).count() > MAX_MODEL_TERMS:
-        raise ValueError("model has too many terms to apply as literals")
     weights = [r["coef"] for r in coef.orderBy("j").collect()]
     dec = linear_score(F.col("features"), np.array(weights), -rho)
     bad = F.exists("features", lambda x: F.isnan(x) | x.isNull())

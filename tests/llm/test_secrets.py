@@ -35,3 +35,9 @@ def test_base_patterns(spark):
     assert clean[1].text == '[secret]" [secret] [secret]' and clean[1].spans == "s"
     assert clean[2].text == rows[1][1] and clean[3].text is None
     assert find_secrets(docs.limit(0)).count() == 0
+
+
+def test_an_encoded_secret_is_found_at_every_place():
+    part = b64(f"key {KEY} end".encode())
+    spans = [(0, 1, len(part)), (len(part) + 5, 1, 2 * len(part) + 5)]
+    assert scan_layers(f"{part} and {part}") == spans

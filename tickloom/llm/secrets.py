@@ -1,8 +1,8 @@
 """Secrets in texts, also inside URL, Unicode, base64 and compressed layers.
 
 A worklist starts with the text itself. Each layer is scanned, then every encoded
-part of it is decoded into a new layer, until nothing new appears; layers seen before
-are skipped. Every decoded character remembers its place in the original text.
+part of it is decoded into a new layer, until nothing new appears; a layer seen before
+at the same place is skipped. Every decoded character remembers its place in the original text.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ def scan_layers(text: str, plain: list[Span] | None = None) -> list[Span]:
 
     ``plain`` is what ``scan`` finds in it, if that is known.
     """
-    found, seen = set(scan(text) if plain is None else plain), {text}
+    found, seen = set(scan(text) if plain is None else plain), set()
     work: list[tuple[str, list[tuple[int, int]] | None]] = [(text, None)]
     while work:
         layer, origin = work.pop()
@@ -112,13 +112,15 @@ def scan_layers(text: str, plain: list[Span] | None = None) -> list[Span]:
                 continue
             for match in pattern.finditer(layer):
                 inner = decode(match[0])
-                if inner is None or inner[0] in seen or inner[0] == match[0]:
+                if inner is None or inner[0] == match[0]:
                     continue
-                seen.add(inner[0])
                 base = match.start()
                 spans = [(base + a, base + b) for a, b in inner[1]]
                 if origin is not None:
                     spans = [(origin[a][0], origin[b - 1][1]) for a, b in spans]
+                if not spans or (inner[0], spans[0][0], spans[-1][1]) in seen:
+                    continue
+                seen.add((inner[0], spans[0][0], spans[-1][1]))
                 found.update((spans[a][0], kind, spans[b - 1][1]) for a, kind, b in scan(inner[0]))
                 work.append((inner[0], spans))
     return sorted(found)

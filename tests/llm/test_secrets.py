@@ -41,3 +41,8 @@ def test_an_encoded_secret_is_found_at_every_place():
     part = b64(f"key {KEY} end".encode())
     spans = [(0, 1, len(part)), (len(part) + 5, 1, 2 * len(part) + 5)]
     assert scan_layers(f"{part} and {part}") == spans
+
+
+def test_single_escaped_characters():
+    for text in (r"token\u003dAbC123xyz", r"p\u0061ssword=hunter22", r'"p\u0061ssword": "hunter22'):
+        assert scan_layers("a " + text) == [(2 + text.startswith('"'), 0, 2 + len(text))]

@@ -30,7 +30,9 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _URL = re.compile(r"(?<![^\s%])[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})")
+# A whole line, since blanks may stand between a name and its value.
+_UNICODE = re.compile(r"(?<![^\n])[^\n]*?\\u[0-9A-Fa-f]{4}[^\n]*")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
 Span = tuple[int, int, int]   # start, kind, end
@@ -72,9 +74,13 @@ def _percent(part: str) -> Layer | None:
 
 
 def _escapes(part: str) -> Layer | None:
-    codes = (int(part[i + 2:i + 6], 16) for i in range(0, len(part), 6))
-    text = "".join("\ufffd" if 0xD800 <= c < 0xE000 else chr(c) for c in codes)   # no halves of a pair
-    return text, [(i, i + 6) for i in range(0, len(part), 6)]
+    text, spans, at = [], [], 0
+    for match in _ESCAPE.finditer(part):
+        code = int(match[1], 16)
+        text += [part[at:match.start()], "\ufffd" if 0xD800 <= code < 0xE000 else chr(code)]   # no halves of a pair
+        spans += [*((i, i + 1) for i in range(at, match.start())), match.span()]
+        at = match.end()
+    return "".join([*text, part[at:]]), [*spans, *((i, i + 1) for i in range(at, len(part)))]
 
 
 def _packed(part: str) -> Layer | None:

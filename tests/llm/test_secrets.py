@@ -1,5 +1,6 @@
 import base64
 import gzip
+import random
 from urllib.parse import quote
 
 from tickloom.llm.secrets import find_secrets, redact_secrets, scan_layers
@@ -46,3 +47,13 @@ def test_an_encoded_secret_is_found_at_every_place():
 def test_single_escaped_characters():
     for text in (r"token\u003dAbC123xyz", r"p\u0061ssword=hunter22", r'"p\u0061ssword": "hunter22'):
         assert scan_layers("a " + text) == [(2 + text.startswith('"'), 0, 2 + len(text))]
+
+
+def test_wrapped_and_large_layers_are_read_whole():
+    rng = random.Random(2)
+    noise = " ".join(str(rng.random()) for _ in range(300))
+    for data in (f"{'some words ' * 4}{KEY} end".encode(), gzip.compress(f"{noise} {KEY}".encode())):
+        wrapped = base64.encodebytes(data).decode().strip()
+        assert (5, 1, 5 + len(wrapped)) in scan_layers(f"See:\n{wrapped}\nand more")
+    large = b64(gzip.compress(("é word " * 2_500_000 + KEY).encode()))
+    assert scan_layers(large) == [(0, 1, len(large))]

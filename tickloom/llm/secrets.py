@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
+import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +25,10 @@ from tickloom.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
 MASK = "[secret]"
-# A compressed layer is unpacked up to this size, so that a small text can't fill the memory.
-MAX_UNPACKED = 1 << 24
+# Compressed layers are unpacked and scanned in pieces of about this size, so that a
+# small text can't fill the memory. Pieces overlap by more than a secret needs to be seen.
+PIECE = 1 << 20
+OVERLAP = 1 << 10
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
@@ -34,6 +39,8 @@ _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 # A whole line, since blanks may stand between a name and its value.
 _UNICODE = re.compile(r"(?<![^\n])[^\n]*?\\u[0-9A-Fa-f]{4}[^\n]*")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++={0,2})+")
+_BASE64_END = re.compile(r"[A-Za-z0-9+/_-]{16}={0,2}\s*\Z")
 
 Span = tuple[int, int, int]   # start, kind, end
 
@@ -83,25 +90,90 @@ def _escapes(part: str) -> Layer | None:
     return "".join([*text, part[at:]]), [*spans, *((i, i + 1) for i in range(at, len(part)))]
 
 
-def _packed(part: str) -> Layer | None:
-    body = part.rstrip("=").replace("-", "+").replace("_", "/")
+def _unpacked(data: bytes) -> Iterator[str]:
+    """Text of gzip or zlib data, in overlapping pieces that cut no encoded part."""
+    text, decoder = "", codecs.getincrementaldecoder("utf-8")("replace")
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except binascii.Error:
-        return None
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            data = zlib.decompressobj(47).decompress(data, MAX_UNPACKED)
-        except zlib.error:
-            return None
+        while data:
+            stream = zlib.decompressobj(47)
+            while data and not stream.eof:
+                text += decoder.decode(stream.decompress(data, PIECE))
+                data = stream.unconsumed_tail
+                at = len(text) if len(text) >= PIECE else 0
+                while at > 0:
+                    at = max(text.rfind(" ", 0, at), text.rfind("\n", 0, at))
+                    if at > 0 and not _BASE64_END.search(text, max(0, at - 64), at):
+                        yield text[:at]
+                        text = text[max(0, at - OVERLAP):]
+                        break
+            data = stream.unused_data
+    except zlib.error:
+        pass   # what follows is no compressed data
+    yield text
+
+
+def _packed(part: str) -> Iterator[Layer]:
+    body = "".join(part.split()).rstrip("=").replace("-", "+").replace("_", "/")
     try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return (text, [(0, len(part))] * len(text)) if text.isprintable() or "\n" in text else None
-
-
-_DECODERS = ((_URL, _percent, "%"), (_UNICODE, _escapes, "\\u"), (_BASE64, _packed, ""))
+        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
+        texts = _unpacked(data) if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" else iter(())
+        first = next(texts, "")
+        texts = chain([first], texts) if first else [data.decode()]
+    except (binascii.Error, UnicodeDecodeError):
+        return
+    for text in texts:
+        if text.isprintable() or "\n" in text:
+            yield text, [(0, len(part))] * len(text)
+
+
+def _wrapped(text: str) -> Iterator[tuple[int, str]]:
+    """Base64 over several lines of one width; a shorter line at the end may belong to it or not."""
+    for block in _BASE64_LINES.finditer(text):
+        lines = [(block.start() + m.start(), block.start() + m.end()) for m in re.finditer(r"\S+", block[0])]
+        i = 0
+        while i < len(lines) - 1:
+            width, j = lines[i][1] - lines[i][0], i + 1
+            while j < len(lines) and lines[j][1] - lines[j][0] == width:
+                j += 1
+            if width >= 16 and j - i > 1:
+                yield lines[i][0], text[lines[i][0]:lines[j - 1][1]]
+            if width >= 16 and j < len(lines) and lines[j][1] - lines[j][0] < width:
+                yield lines[i][0], text[lines[i][0]:lines[j][1]]
+            i = j
+
+
+def _parts(layer: str) -> Iterator[tuple[int, str, Iterable[Layer]]]:
+    """Encoded parts of a layer: place, text and the layers within."""
+    for pattern, decode, mark in ((_URL, _percent, "%"), (_UNICODE, _escapes, "\\u")):
+        if mark in layer:
+            for match in pattern.finditer(layer):
+                inner = decode(match[0])
+                yield match.start(), match[0], [inner] if inner else []
+    for match in _BASE64.finditer(layer):
+        yield match.start(), match[0], _packed(match[0])
+    for start, part in _wrapped(layer):
+        yield start, part, _packed(part)
+
+
+def _inner_layers(layer: str, origin: list[tuple[int, int]] | None, seen: set) -> Iterator[Layer]:
+    """Layers within a layer that are new at their place in the original text."""
+    for base, part, layers in _parts(layer):
+        for text, places in layers:
+            if not text or text == part:
+                continue
+            ends = [(base + a, base + b) for a, b in (places[0], places[-1])]
+            if origin is not None:
+                ends = [(origin[a][0], origin[b - 1][1]) for a, b in ends]
+            key = hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest(), ends[0][0], ends[1][1]
+            if key in seen:
+                continue
+            seen.add(key)
+            if places[0] == places[-1]:
+                yield text, ends[:1] * len(text)
+            elif origin is None:
+                yield text, [(base + a, base + b) for a, b in places]
+            else:
+                yield text, [(origin[base + a][0], origin[base + b - 1][1]) for a, b in places]
 
 
 def scan_layers(text: str, plain: list[Span] | None = None) -> list[Span]:
@@ -110,25 +182,15 @@ def scan_layers(text: str, plain: list[Span] | None = None) -> list[Span]:
     ``plain`` is what ``scan`` finds in it, if that is known.
     """
     found, seen = set(scan(text) if plain is None else plain), set()
-    work: list[tuple[str, list[tuple[int, int]] | None]] = [(text, None)]
+    work = [_inner_layers(text, None, seen)]
     while work:
-        layer, origin = work.pop()
-        for pattern, decode, mark in _DECODERS:
-            if mark not in layer:
-                continue
-            for match in pattern.finditer(layer):
-                inner = decode(match[0])
-                if inner is None or inner[0] == match[0]:
-                    continue
-                base = match.start()
-                spans = [(base + a, base + b) for a, b in inner[1]]
-                if origin is not None:
-                    spans = [(origin[a][0], origin[b - 1][1]) for a, b in spans]
-                if not spans or (inner[0], spans[0][0], spans[-1][1]) in seen:
-                    continue
-                seen.add((inner[0], spans[0][0], spans[-1][1]))
-                found.update((spans[a][0], kind, spans[b - 1][1]) for a, kind, b in scan(inner[0]))
-                work.append((inner[0], spans))
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+            continue
+        layer, spans = inner
+        found.update((spans[a][0], kind, spans[b - 1][1]) for a, kind, b in scan(layer))
+        work.append(_inner_layers(layer, spans, seen))
     return sorted(found)
 
 

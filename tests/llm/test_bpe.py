@@ -30,7 +30,7 @@ def texts():
 
 def test_transducer_equals_merging(reference):
     rng = random.Random(1)
-    transducer = Transducer(load_ranks(rank_file()), max_states=2000)
+    transducer = Transducer(load_ranks(rank_file()), table_bytes=1 << 20)
     tokens = [reference.decode_single_token_bytes(i) for i in range(reference.n_vocab)]
     for _ in range(20000):
         word = b"".join(rng.choice(tokens) for _ in range(rng.randrange(1, 5)))[:rng.randrange(1, 40)]

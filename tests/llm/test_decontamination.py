@@ -1,6 +1,8 @@
+import itertools
 import random
 
-from tickloom.llm.decontamination import drop_contaminated, find_benchmark_passages
+from tickloom.llm.decontamination import (MASKS, MIN_SHARE, SHORTEST_ITEM, WINDOW_WORDS, drop_contaminated,
+                                          find_benchmark_passages)
 
 
 def test_changed_passages_are_found_and_clean_texts_stay(spark):
@@ -30,3 +32,39 @@ def test_changed_passages_are_found_and_clean_texts_stay(spark):
     assert kept.columns == docs.columns and kept.count() == 153
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_every_accepted_change_leaves_a_seed():
+    for n in range(SHORTEST_ITEM, WINDOW_WORDS + 1):
+        for changed in map(set, itertools.combinations(range(n), int(n * (1 - MIN_SHARE)))):
+            assert any(not any(bit == "1" and at + i in changed for i, bit in enumerate(mask))
+                       for mask in MASKS for at in range(n - len(mask) + 1)), (n, changed)
+
+
+def test_equals_comparing_every_alignment(spark):
+    rng = random.Random(6)
+    items = {i: [rng.choice("abcdefghijklmnopqrst") for _ in range(rng.randrange(5, 30))] for i in range(12)}
+    docs = {}
+    for d in range(150):
+        words = [rng.choice("abcdefghijklmnopqrst") for _ in range(rng.randrange(25))]
+        part = list(rng.choice(items))
+        for _ in range(rng.randrange(7)):
+            part[rng.randrange(len(part))] = "x"
+        docs[d] = words + part[rng.randrange(4):] + words[:3]
+    expected = set()
+    for (d, text), (i, item) in itertools.product(docs.items(), items.items()):
+        width = min(len(item), WINDOW_WORDS)
+        for start in range(-len(item), len(text)):
+            equal = [0 <= start + k < len(text) and text[start + k] == w for k, w in enumerate(item)]
+            if len(item) >= SHORTEST_ITEM and max(sum(equal[k:k + width]) for k in range(len(item) - width + 1)) >= MIN_SHARE * width:
+                expected.add((d, i))
+    frames = [spark.createDataFrame([(k, " ".join(w)) for k, w in rows.items()], f"{name} long, text string")
+              for name, rows in (("doc_id", docs), ("item_id", items))]
+    assert {(r.doc_id, r.item_id) for r in find_benchmark_passages(*frames).collect()} == expected
+
+
+def test_text_without_spaces(spark):
+    passage = "\u4eca\u65e5\u306f\u5929\u6c17\u304c\u3088\u3044\u306e\u3067\u6563\u6b69\u306b\u884c\u304d\u307e\u3059"
+    docs = spark.createDataFrame([(1, f"\u524d\u7f6e\u304d{passage}\u3002"), (2, "\u5225\u306e\u6587\u7ae0\u3067\u3059")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, passage)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_benchmark_passages(docs, benchmark).collect()] == [(1, 5)]

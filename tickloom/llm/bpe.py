@@ -30,8 +30,10 @@ from tickloom.session import ship_package
 from tickloom.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-MAX_STATES = 300_000
-MAX_PAIRS = 500_000
+# Measured sizes of what a transducer keeps, in bytes: a guess, a state (without its guesses),
+# a transition and a checked pair of tokens.
+TABLE_BYTES = 224 << 20
+_GUESS, _STATE, _MOVE, _PAIR = 270, 190, 220, 130
 DECODE_IDS = 1 << 18
 
 
@@ -42,15 +44,17 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class Transducer:
-    """Encodes byte strings by a table of merges. Every single byte must be a token."""
+    """Encodes byte strings by a table of merges. Every single byte must be a token.
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
+    What it keeps of earlier texts is forgotten when it reaches ``table_bytes``.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], table_bytes: int = TABLE_BYTES):
         self._ranks = ranks
         self._tokens = {i: t for t, i in ranks.items()}
         self._open = {t[:i] for t in ranks for i in range(1, len(t))}
         self._edges: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
-        self._max_states = max_states
+        self._table_bytes = table_bytes
         self._reset()
 
     def _reset(self) -> None:
@@ -61,6 +65,8 @@ class Transducer:
         self._states = [(0,)]
         self._numbers = {(0,): 0}
         self._moves: dict[int, tuple[int, int]] = {}
+        self._fits: dict[int, bool] = {}
+        self._size = 0
 
     def _edge(self, token: int, right: bool) -> list[tuple[bytes, float]]:
         """The parts that stand at one end of a token while it is merged, each with the
@@ -90,12 +96,11 @@ class Transducer:
     def _fit(self, left: int, right: int) -> bool:
         """Whether merging leaves the two tokens as they are: no merge joins their ends
         before both ends are consumed by merges of their own."""
-        pair = left, right
         if left < 0:
             return True
+        pair = left << 32 | right
         if pair not in self._fits:
-            if len(self._fits) >= MAX_PAIRS:
-                self._fits.clear()
+            self._size += _PAIR
             rank = self._ranks.get
             self._fits[pair] = not any(
                 (joined := rank(a + b)) is not None and joined < a_until and joined <= b_until
@@ -106,6 +111,7 @@ class Transducer:
         number = self._guess_numbers.setdefault((last, begun), len(self._guesses))
         if number == len(self._guesses):
             self._guesses.append((last, begun))
+            self._size += _GUESS
         return number
 
     def _move(self, state: int, byte: int) -> tuple[int, int]:
@@ -123,12 +129,14 @@ class Transducer:
         number = self._numbers.setdefault(target, len(self._states))
         if number == len(self._states):
             self._states.append(target)
+            self._size += _STATE + 8 * len(target)
+        self._size += _MOVE
         move = self._moves[state << 8 | byte] = number, ending
         return move
 
     def encode(self, word: bytes) -> list[int]:
         """Ids of a byte string; the endings on the path back from its end are its tokens."""
-        if len(self._states) > self._max_states:
+        if self._size > self._table_bytes:
             self._reset()
         state, moves, endings = 0, self._moves, []
         for byte in word:
@@ -237,10 +245,16 @@ def rank_file(folder: str | None = None) -> str:
 
 def bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every row of ``documents``, with digests of its ids and of the decoded text."""
-    path = rank_file()
-    decoded = decode_documents(encode_documents(read_table(spark, base_dir, "documents"), path), path)
-    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+    return _coded_both_ways(read_table(spark, base_dir, "documents"), rank_file()).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.col("text_sha256").alias("decoded_sha256"))
+
+
+def _coded_both_ways(docs: DataFrame, rank_path: str) -> DataFrame:
+    """Encode and decode in one step, so that each core has one worker with one set of tables."""
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(partial(_encode_and_decode, path=rank_path),
+                            "doc_id long, n_tokens long, ids binary, same boolean, text_sha256 string")
 
 
 def encode_and_verify(docs: DataFrame) -> DataFrame:
@@ -249,10 +263,7 @@ def encode_and_verify(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_tokens, ids, text_sha256``, the digest of the decoded text; a text
     that does not come back fails the job. Null texts count as empty.
     """
-    path = rank_file()
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = texts.mapInArrow(partial(_encode_and_decode, path=path),
-                               "doc_id long, n_tokens long, ids binary, same boolean, text_sha256 string")
+    decoded = _coded_both_ways(docs, rank_file())
     checked = F.when(F.col("same"), F.col("ids")).otherwise(
         F.raise_error(F.concat(F.lit("text does not decode to itself: document "), F.col("doc_id").cast("string"))))
     return decoded.select("doc_id", "n_tokens", checked.alias("ids"), "text_sha256")

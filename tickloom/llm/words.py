@@ -8,6 +8,7 @@ sequence never crosses from one document into the next.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_SEPARATORS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
+SEPARATORS = b" \t\n\v\f\r"
 
 
 class WordBlock(NamedTuple):
@@ -40,17 +41,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
+@lru_cache
+def _byte_tables(fold_case: bool, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each byte in a hash, and whether it belongs to a word."""
     values = mix(np.arange(1, 257, dtype=np.uint64))
     if fold_case:
         values[65:91] = values[97:123]
-    values[list(_SEPARATORS)] = 0
-    return values
+    inside = np.ones(256, dtype=bool)
+    inside[list(separators)] = False
+    return np.where(inside, values, np.uint64(0)), inside
 
 
-_VALUES = {fold: _byte_values(fold) for fold in (False, True)}
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[list(_SEPARATORS)] = False
 _powers: list[np.ndarray] = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
 
@@ -76,7 +77,7 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, ends
 
 
-def word_blocks(texts: pa.Array, fold_case: bool = False) -> Iterator[WordBlock]:
+def word_blocks(texts: pa.Array, fold_case: bool = False, separators: bytes = SEPARATORS) -> Iterator[WordBlock]:
     """Hash every word of a string column, in blocks of about ``BLOCK_BYTES``.
 
     A block holds at least one whole document, however long. ``fold_case`` treats
@@ -90,18 +91,18 @@ def word_blocks(texts: pa.Array, fold_case: bool = False) -> Iterator[WordBlock]
         last = int(np.searchsorted(ends, ends[first] + BLOCK_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield _hash_block(first, raw[ends[first]:ends[last]],
-                          ends[first:last + 1] - ends[first], fold_case)
+                          ends[first:last + 1] - ends[first], *_byte_tables(fold_case, separators))
         first = last
 
 
 def _hash_block(first: int, data: np.ndarray, offsets: np.ndarray,
-                fold_case: bool) -> WordBlock:
+                values: np.ndarray, is_word: np.ndarray) -> WordBlock:
     n = len(data)
     if n == 0:
         none = np.zeros(0, dtype=np.int64)
         return WordBlock(first, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64),
                          none, none, data)
-    inside = _IS_WORD[data]
+    inside = is_word[data]
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
     begins = inside.copy()
@@ -113,7 +114,7 @@ def _hash_block(first: int, data: np.ndarray, offsets: np.ndarray,
     if len(starts) == 0:
         return WordBlock(first, np.zeros(0, np.uint64), bounds, starts, ends, data)
     powers, inverses = _power_tables(n)
-    sums = np.add.reduceat(_VALUES[fold_case][data] * powers[:n], starts)
+    sums = np.add.reduceat(values[data] * powers[:n], starts)
     return WordBlock(first, mix(sums * inverses[starts]), bounds, starts, ends, data)
 
 

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import as_multiset
-from tickloom.plans import feed, messages
+from tickloom.plans import feed, messages, orderbook
 from tickloom.session import run_dir
 from tickloom.streaming import devices, tags
 from tickloom.streaming import feed as feed_streams
+from tickloom.streaming import orderbook as order_streams
 
 
 @pytest.mark.parametrize("newest_first", [True, False])
@@ -47,3 +48,19 @@ def test_feed_files_are_sorted_and_runs_append(spark, small_dir):
 def test_streamed_gaps_equal_those_of_the_whole_table(spark, small_dir):
     streamed = feed_streams.sequence_gaps_stream(spark, small_dir)
     assert as_multiset(streamed.collect()) == as_multiset(feed.sequence_gaps(spark, small_dir).collect())
+
+
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_streamed_book_equals_that_of_the_whole_logs(spark, small_dir, tmp_path, newest_first):
+    """Both logs come in two parts, with a restart between them."""
+    target = run_dir(spark, "test-book")
+    parts = {}
+    for table in ("order_log", "fill_log"):
+        rows = pq.read_table(os.path.join(small_dir, f"{table}.parquet"))
+        later = pc.greater(rows["ts"], sorted(rows["ts"].to_pylist())[rows.num_rows // 2])
+        parts[table] = [rows.filter(later), rows.filter(pc.invert(later))][::1 if newest_first else -1]
+    for i in range(2):
+        for table, halves in parts.items():
+            pq.write_table(halves[i], tmp_path / f"{table}{'-2' * i}.parquet")
+        found = order_streams.book_depth_stream(spark, str(tmp_path), target)
+    assert as_multiset(found.collect()) == as_multiset(orderbook.book_depth(spark, small_dir).collect())

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import orderbook as ob
-from tickloom.session import run_dir
+from tickloom.operators import quotes
+from tickloom.session import run_dir, ship_package
 from tickloom.sources.tables import read_table
 
 # Expiry is judged at this event time (wall clock, no zone).
@@ -66,3 +67,9 @@ def fill_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def book_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     return ob.book_depth(*_logs(spark, base_dir))
+
+
+def bbo_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best bid and offer of each symbol whenever they change."""
+    ship_package(spark)
+    return quotes.bbo_changes(*_logs(spark, base_dir))

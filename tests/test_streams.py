@@ -21,7 +21,8 @@ from tickloom.streaming import orderbook as order_streams
     (messages.sensor_proto_ingest, "broker_messages", "timestamp"),
     (tags.tag_latest_stream, "tag_readings", "time"),
     (devices.device_outages, "broker_messages", "timestamp"),
-    (feed_streams.sequence_gaps_stream, "feed_ticks", "recv_time")])
+    (feed_streams.sequence_gaps_stream, "feed_ticks", "recv_time"),
+    (feed_streams.daily_index_stream, "feed_ticks", "recv_time")])
 def test_restart_loses_and_repeats_nothing(spark, small_dir, tmp_path, job, table, time, newest_first):
     rows = pq.read_table(os.path.join(small_dir, f"{table}.parquet"))
     middle = sorted(rows[time].to_pylist())[rows.num_rows // 2]
@@ -64,3 +65,27 @@ def test_streamed_book_equals_that_of_the_whole_logs(spark, small_dir, tmp_path,
             pq.write_table(halves[i], tmp_path / f"{table}{'-2' * i}.parquet")
         found = order_streams.book_depth_stream(spark, str(tmp_path), target)
     assert as_multiset(found.collect()) == as_multiset(orderbook.book_depth(spark, small_dir).collect())
+
+
+def test_streamed_index_equals_that_of_the_whole_table(spark, small_dir):
+    streamed = feed_streams.daily_index_stream(spark, small_dir)
+    assert as_multiset(streamed.collect()) == as_multiset(feed.daily_index(spark, small_dir).collect())
+
+
+def test_live_rows_go_on_from_the_history(spark, small_dir, tmp_path):
+    """The live rows come in two parts, the later ones first, with a restart between them."""
+    rows = pq.read_table(os.path.join(small_dir, "feed_ticks.parquet"))
+    live, cut = pc.greater_equal(rows["orig_time"], feed_streams.LIVE_FROM), 20260305000000000
+    late = pc.greater_equal(rows["orig_time"], cut)
+    target = run_dir(spark, "test-warmup")
+    for name, part in (("", pc.or_(pc.invert(live), late)), ("-2", pc.and_(live, pc.invert(late)))):
+        pq.write_table(rows.filter(part), tmp_path / f"feed_ticks{name}.parquet")
+        found = feed_streams.state_warmup(spark, str(tmp_path), target)
+    seen, expected = {}, []
+    key = lambda r: (r["channel"], r["seq"], r["orig_time"], r["order_no"] is not None, r["order_no"] or 0)
+    events = [r for r in rows.to_pylist() if r["kind"] in ("order", "execution")]
+    for r in sorted(events, key=lambda r: (r["orig_time"] >= feed_streams.LIVE_FROM, *key(r))):
+        seen[r["channel"]] = seen.get(r["channel"], 0) + 1
+        if r["orig_time"] >= feed_streams.LIVE_FROM:
+            expected.append((r["channel"], r["seq"], r["orig_time"], seen[r["channel"]]))
+    assert as_multiset(found.collect()) == as_multiset(expected) and expected

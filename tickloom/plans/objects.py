@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import archives
+from tickloom.operators import archives, packing
 from tickloom.session import run_dir, ship_package
 from tickloom.sources.tables import read_table
 
@@ -71,3 +71,16 @@ def object_bulk_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def object_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Error code and row count of every object of a bulk load."""
     return spark.read.parquet(f"{load_objects(spark, base_dir)}/report")
+
+
+def zip_pack(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One ZIP archive of all fetched objects of each ``dt=`` folder, written as a file and read back."""
+    ship_package(spark)
+    folder = run_dir(spark, "archives")
+    objects = read_table(spark, base_dir, "raw_objects").where("content is not null").select(
+        F.regexp_extract("path", "(?:^|/)dt=([0-9]{8})/", 1).alias("pack"), "path",
+        F.element_at(F.split("path", "/"), -1).alias("name"), "content")
+    packs = packing.pack_objects(objects, folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    return files.select(F.regexp_extract("path", r"([^/]*)\.zip$", 1).alias("pack"), F.col("content").alias("archive")) \
+        .join(packs, "pack").select(F.col("pack").alias("group_dt"), "archive", "members")

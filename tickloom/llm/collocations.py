@@ -37,6 +37,7 @@ _BREAKS = b".,;:!?\n\v\f\r"
 SHARD_PHRASES = 1 << 21
 # A filter has 2 to the power of this many bits.
 FILTER_BITS = 26
+_PARTS = 64
 _CHUNK_BITS = 15      # Spark's bitmap aggregate makes bitmaps of 2 ** 15 bits
 
 _AUTOMATA = "range int, counts array<long>, first array<int>, labels array<long>, targets array<int>"
@@ -303,8 +304,12 @@ def mine_collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: in
     weighed = parts.join(spelt, "phrase").join(sizes, "lang").withColumn("over", _whole("a") * _whole("n") * 1000) \
         .withColumn("under", _whole("l") * _whole("r")).withColumn("score", F.expr("over div under"))
     scored = weighed.groupBy("lang", "text", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "text")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= max_phrases) \
+    order = F.desc("cut.score"), F.desc("a"), "text"
+    # The best of each part of a language hold the best of all, so a large language isn't sorted in one task.
+    in_part = Window.partitionBy("lang", F.pmod(F.hash("text"), F.lit(_PARTS))).orderBy(*order)
+    best = scored.withColumn("rank", F.row_number().over(in_part)).where(F.col("rank") <= max_phrases)
+    in_lang = Window.partitionBy("lang").orderBy(*order)
+    return best.withColumn("rank", F.row_number().over(in_lang)).where(F.col("rank") <= max_phrases) \
         .select("lang", "rank", F.col("text").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score")
 
 

@@ -33,8 +33,9 @@ def _words(text: Column) -> Column:
 def _seeds(words: DataFrame, *keep: str) -> DataFrame:
     """One row per window and mask of ``words``: kept columns, ``place`` and ``seed``."""
     shortest = min(map(len, MASKS))
-    at = words.where(F.size("words") >= shortest).select(
-        *keep, "words", F.explode(F.sequence(F.lit(0), F.size("words") - shortest)).alias("place"))
+    # Not a filter: Spark would move it below the words and compute them twice.
+    places = F.when(F.size("words") >= shortest, F.sequence(F.lit(0), F.size("words") - shortest))
+    at = words.select(*keep, "words", F.explode(places).alias("place"))
     hashes = F.array(*[
         F.when(F.col("place") + len(mask) <= F.size("words"), F.xxhash64(F.lit(n), *[
             F.get("words", F.col("place") + i) for i, bit in enumerate(mask) if bit == "1"]))

@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LinearSVC, OneVsRest
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
@@ -54,6 +55,12 @@ def svc_pipeline(n_train: int, c: float = 1.0, tol: float = 1e-3, max_iter: int
     return Pipeline(stages=[scaler, ovr])
 
 
+def kernel_svc(n_train: int, c: float, tol: float, features: str) -> OneVsRest:
+    """Support vector classifier on kernel features, whose scales are left as they are."""
+    svc = LinearSVC(featuresCol=features, regParam=1.0 / (c * max(n_train, 1)), tol=tol, maxIter=50, standardization=False)
+    return OneVsRest(classifier=svc, featuresCol=features, labelCol="label_d", predictionCol="prediction")
+
+
 def with_label_double(df: DataFrame) -> DataFrame:
     return df.withColumn("label_d", F.col("label").cast("double"))
 
@@ -62,25 +69,33 @@ def predicted_class() -> Column:
     return F.col("prediction").cast("int")
 
 
-def rbf_landmarks(train: DataFrame, n_landmarks: int, seed_col: str = "row_id") -> np.ndarray:
-    """A bounded, deterministic sample of training rows (by hash) as kernel landmarks."""
-    picked = train.orderBy(F.xxhash64(seed_col)).limit(n_landmarks).select("z_arr")
-    return np.array([r[0] for r in picked.collect()], dtype=float)
+def _rbf(x: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    d2 = (x ** 2).sum(axis=1)[:, None] + (landmarks ** 2).sum(axis=1) - 2.0 * x @ landmarks.T
+    return np.exp(-gamma * np.maximum(d2, 0.0))
+
+
+def nystroem_basis(train: DataFrame, features: str, n_landmarks: int, gamma: float) -> tuple[np.ndarray, np.ndarray]:
+    """Landmarks of an RBF kernel and the inverse square root of their kernel matrix.
+
+    The landmarks are cluster centres, so their number bounds what reaches the Spark driver.
+    """
+    clusters = KMeans(k=n_landmarks, featuresCol=features, seed=1, maxIter=10).fit(train)
+    landmarks = np.array(clusters.clusterCenters(), dtype=float)
+    values, vectors = np.linalg.eigh(_rbf(landmarks, landmarks, gamma))
+    kept = values > 1e-8 * values.max()
+    return landmarks, vectors[:, kept] / np.sqrt(values[kept])
 
 
-def rbf_features(z: Column, landmarks: np.ndarray, gamma: float) -> Column:
-    """``exp(-gamma |z - l|^2)`` for every landmark ``l``, vectorised with NumPy per batch."""
-    lm = np.asarray(landmarks, dtype=float)
-    lm_sq = (lm ** 2).sum(axis=1)
+def nystroem_features(x: Column, basis: tuple[np.ndarray, np.ndarray], gamma: float) -> Column:
+    """A map of vectors whose inner products approximate the RBF kernel ``exp(-gamma |x - y|^2)``."""
+    landmarks, whitening = basis
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def kernel(batch: pd.Series) -> pd.Series:
-        x = np.stack(batch.to_numpy()) if len(batch) else np.zeros((0, lm.shape[1]))
-        d2 = (x ** 2).sum(axis=1)[:, None] + lm_sq[None, :] - 2.0 * x @ lm.T
-        k = np.exp(-gamma * np.maximum(d2, 0.0))
-        return pd.Series(list(k))
+    def mapped(batch: pd.Series) -> pd.Series:
+        rows = np.stack(batch.to_numpy()) if len(batch) else np.zeros((0, landmarks.shape[1]))
+        return pd.Series(list(_rbf(rows, landmarks, gamma) @ whitening))
 
-    return kernel(z)
+    return mapped(x)
 
 
 def epsilon_svr(train: DataFrame, feature_col: str, target: str, epsilon: float = 0.1,

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import models as md
 from tickloom.session import run_dir, ship_package
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, stored
 
 C = 1.0
 TOL = 1e-3
 GAMMA = 1.0 / md.N_FEATURES
-N_LANDMARKS = 400
+N_LANDMARKS = 200
 EPSILON = 0.1
 NU = 0.5
 
@@ -71,27 +71,20 @@ def svm_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def svm_kernel_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """RBF-kernel multiclass SVM through landmark features, scored on test rows."""
+    """RBF-kernel multiclass SVM through a Nystroem map, scored on test rows."""
     ship_package(spark)
-    rows = md.with_label_double(_rows(spark, base_dir))
-    train, test = md.split(rows)
+    train, test = md.split(md.with_label_double(_rows(spark, base_dir)))
     scaler = StandardScaler(inputCol="vec", outputCol="z", withMean=True, withStd=True).fit(train)
+    scaled = scaler.transform(train).cache()
+    basis = md.nystroem_basis(scaled, "z", N_LANDMARKS, GAMMA)
 
-    def standardized(df):
-        return scaler.transform(df).withColumn("z_arr", vector_to_array("z"))
-
-    ztrain, ztest = standardized(train), standardized(test)
-    landmarks = md.rbf_landmarks(ztrain, N_LANDMARKS)
-
-    def kernelized(df):
-        return df.withColumn("kvec", array_to_vector(md.rbf_features(F.col("z_arr"), landmarks,
-                                                                     GAMMA))).drop("z")
+    def mapped(rows: DataFrame) -> DataFrame:
+        return rows.select("row_id", "label", "label_d", array_to_vector(
+            md.nystroem_features(vector_to_array("z"), basis, GAMMA)).alias("mapped"))
 
-    ktrain = kernelized(ztrain).cache()
-    model = md.svc_pipeline(ktrain.count(), C, TOL, max_iter=100, features="kvec").fit(ktrain)
-    out = model.transform(kernelized(ztest)).select(
-        "row_id", "label", md.predicted_class().alias("predicted"))
-    return out
+    known = stored(mapped(scaled), "kernel-features")
+    model = md.kernel_svc(known.count(), C, TOL, "mapped").fit(known)
+    return model.transform(mapped(scaler.transform(test))).select("row_id", "label", md.predicted_class().alias("predicted"))
 
 
 def svm_regress(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -116,9 +116,10 @@ def find_licenses(docs: DataFrame, sentences: dict[str, list[str]] | None = None
         return F.transform(F.filter(parts, lambda p: p["name"].isNotNull()),
                            lambda p: F.struct(F.position(F.ltrim(p["part"]), F.col("text")).alias("at"), p["name"].alias("name")))
 
-    # A sentence may be a line, or be wrapped over lines and end at a full stop, a colon before a line end or a blank line.
-    lines, wrapped = identified(r"(?<=[.!?;])\s+|\n"), identified(r"(?<=[.!?])\s+|(?<=:|eserved)[ \t]*\n|\n\s*\n")
-    found = hinted.withColumn("places", F.array_sort(F.array_distinct(F.concat(lines, wrapped)))) \
+    # A sentence may follow a colon, be a line, or be wrapped over lines and end at a full stop,
+    # a colon before a line end or a blank line.
+    splits = [r"(?<=[.!?:;])\s+|\n", r"\n", r"(?<=[.!?])\s+|(?<=:|eserved)[ \t]*\n|\n\s*\n"]
+    found = hinted.withColumn("places", F.array_sort(F.array_distinct(F.concat(*map(identified, splits))))) \
         .where(F.size("places") > 0).withColumn("sentences", F.transform("places", lambda p: p["name"]))
     sequence = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))
     names = [F.when(F.greatest(*[sequence.rlike("," + ",(?:.*,)?".join(r) + ",") for r in ordered], F.lit(False)), F.lit(name))

@@ -56,5 +56,15 @@ def test_contexts_reveal_unknown_identifiers(spark):
     assert sorted(r.value for r in found.collect()) == ["ZX-099887", "ZX-199887", "ZX-299887"]
 
 
+def test_found_identifiers_reveal_further_ones(spark):
+    """Invented member numbers: six follow a trusted word and another one, which two new numbers follow too."""
+    rows = [(i, f"text {i} contact: user{i}@mail.example and the {i}00000 more") for i in range(20)]
+    rows += [(100 + i, f"then contact: ZX-{i}99887 or the end") for i in range(6)]
+    rows += [(200 + i, f"our member ZX-{i}99887 came") for i in range(8)] + [(300, "the number 1234567 is free")]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("kind = 'other'")
+    assert sorted((r.doc_id, r.value) for r in found.collect()) == \
+        [(100 + i, f"ZX-{i}99887") for i in range(6)] + [(200 + i, f"ZX-{i}99887") for i in range(8)]
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0

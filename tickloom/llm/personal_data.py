@@ -76,14 +76,18 @@ def trusted_patterns(texts: DataFrame, found: DataFrame, rounds: int = ROUNDS) -
     """Score the graph of patterns and instances; return the ``before`` words to trust.
 
     A pattern's confidence is the personal part of all that follows the word in the
-    corpus; an unknown instance is as likely personal as its best pattern. Each
-    different instance of a pattern counts once, however often it is copied.
+    corpus. What follows a trusted pattern counts as personal in the next round, so it
+    can win trust for patterns that no known format follows. Each different instance
+    of a pattern counts once, however often it is copied.
     """
-    pairs = found.where("before != ''").groupBy("before", "value").agg(
-        F.max((F.col("kind") != OTHER).cast("double")).alias("seed"))
-    candidates = pairs.groupBy("before").agg(F.sum("seed").alias("seeds"), F.count(F.lit(1)).alias("n")) \
-        .where((F.col("seeds") > 0) & (F.col("n") >= MIN_INSTANCES)).select("before")
-    candidates = saved(candidates, "patterns")
+    pairs = saved(found.where("before != ''").groupBy("before", "value").agg(
+        F.max((F.col("kind") != OTHER).cast("double")).alias("seed")), "pattern-pairs")
+    pairs = pairs.join(pairs.groupBy("before").count().where(F.col("count") >= MIN_INSTANCES).select("before"), "before", "left_semi")
+    # Only patterns that share instances with seeds, over a step for each round, can win trust.
+    candidates = saved(pairs.where("seed > 0").select("before").distinct(), "patterns")
+    for _ in range(rounds - 1):
+        reached = pairs.join(candidates, "before", "left_semi").select("value").distinct()
+        candidates = saved(pairs.join(reached, "value", "left_semi").select("before").distinct(), "patterns")
     if candidates.limit(MAX_BROADCAST_PATTERNS + 1).count() <= MAX_BROADCAST_PATTERNS:
         candidates = F.broadcast(candidates)
     words = F.split(F.lower("text"), r"\s+")
@@ -91,14 +95,15 @@ def trusted_patterns(texts: DataFrame, found: DataFrame, rounds: int = ROUNDS) -
         .select("w.before", "w.next").where("next is not null").join(candidates, "before") \
         .groupBy("before").agg(F.approx_count_distinct("next", 0.02).alias("followers"))
     graph = saved(pairs.join(followers, "before"), "pattern-graph")
-    scores = graph.select("value", F.col("seed").alias("score")).groupBy("value").agg(F.max("score").alias("score"))
+    accepted = graph.where("seed > 0").select("value").distinct()
     for _ in range(rounds):
-        patterns = graph.join(scores, "value").groupBy("before").agg(
-            (F.sum("score") / F.greatest(F.count(F.lit(1)), F.max("followers"))).alias("confidence"),
-            F.count(F.lit(1)).alias("n"))
-        scores = saved(graph.join(patterns, "before").groupBy("value").agg(
-            F.greatest(F.max("seed"), F.max("confidence")).alias("score")), "instance-scores")
-    return patterns.where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("n") >= MIN_INSTANCES)).select("before")
+        marked = graph.join(accepted.withColumn("known", F.lit(1)), "value", "left")
+        trusted = saved(marked.groupBy("before").agg(
+            (F.count("known") / F.greatest(F.count(F.lit(1)), F.max("followers"))).alias("confidence"))
+            .where(F.col("confidence") >= MIN_CONFIDENCE).select("before"), "trusted-patterns")
+        accepted = graph.where("seed > 0").select("value").union(
+            graph.join(trusted, "before", "left_semi").select("value")).distinct()
+    return trusted
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LinearSVC, OneVsRest
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -202,11 +202,3 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
         F.when(~leaf, F.col("nodeData.leftChild")).cast("int").alias("left"),
         F.when(~leaf, F.col("nodeData.rightChild")).cast("int").alias("right"),
         F.when(leaf, F.col("nodeData.prediction") * F.col("weights")).alias("value"))
-
-
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
-def assemble(cols: list[str], out: str = "vec") -> VectorAssembler:
-    return VectorAssembler(inputCols=cols, outputCol=out)

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import as_multiset
+from tickloom.operators.feed import order_execution_capture
 from tickloom.plans import feed, messages, orderbook
 from tickloom.session import run_dir
+from tickloom.sources.tables import read_table
 from tickloom.streaming import devices, tags
 from tickloom.streaming import feed as feed_streams
 from tickloom.streaming import orderbook as order_streams
@@ -22,7 +24,8 @@ from tickloom.streaming import orderbook as order_streams
     (tags.tag_latest_stream, "tag_readings", "time"),
     (devices.device_outages, "broker_messages", "timestamp"),
     (feed_streams.sequence_gaps_stream, "feed_ticks", "recv_time"),
-    (feed_streams.daily_index_stream, "feed_ticks", "recv_time")])
+    (feed_streams.daily_index_stream, "feed_ticks", "recv_time"),
+    (feed_streams.feed_order_execution_capture, "feed_ticks", "recv_time")])
 def test_restart_loses_and_repeats_nothing(spark, small_dir, tmp_path, job, table, time, newest_first):
     rows = pq.read_table(os.path.join(small_dir, f"{table}.parquet"))
     middle = sorted(rows[time].to_pylist())[rows.num_rows // 2]
@@ -72,6 +75,16 @@ def test_streamed_index_equals_that_of_the_whole_table(spark, small_dir):
     assert as_multiset(streamed.collect()) == as_multiset(feed.daily_index(spark, small_dir).collect())
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streamed_capture_equals_that_of_the_whole_table(spark, data_root, folder):
+    base_dir, target = os.path.join(data_root, folder), run_dir(spark, "test-capture")
+    streamed = feed_streams.feed_order_execution_capture(spark, base_dir, target)
+    whole = order_execution_capture(read_table(spark, base_dir, "feed_ticks"), feed.INDEX_START)
+    assert as_multiset(streamed.collect()) == as_multiset(whole.collect()) and streamed.schema == whole.schema
+    stored = spark.read.parquet(f"{target}/rows")
+    assert "trade_date" in stored.columns and stored.count() == streamed.count()
+
+
 def test_live_rows_go_on_from_the_history(spark, small_dir, tmp_path):
     """The live rows come in two parts, the later ones first, with a restart between them."""
     rows = pq.read_table(os.path.join(small_dir, "feed_ticks.parquet"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import temporal
 from tickloom.operators import messages as mg
+from tickloom.operators.ranges import merge_ranges, number_ranges, outside_ranges
 from tickloom.session import run_dir, ship_package
 from tickloom.sources.tables import read_table
 from tickloom.streaming import runner
@@ -63,8 +64,8 @@ def _ingest(spark: SparkSession, base_dir: str, label: str, topic_filter: str,
             judge, accepted, target: str | None) -> DataFrame:
     """Stream new messages into ``target/rows`` and ``target/quarantine``.
 
-    A message counts once however late it comes or comes again: each batch leaves out
-    the keys that earlier batches stored. With the same ``target``, a later call goes on
+    A message counts once however late it comes or comes again: the offsets taken in so
+    far are kept as ranges in ``target/seen``, and each batch leaves those out. With the same ``target``, a later call goes on
     where the last one stopped. Without one, a new folder is filled.
     """
     out = target or run_dir(spark, label)
@@ -72,17 +73,18 @@ def _ingest(spark: SparkSession, base_dir: str, label: str, topic_filter: str,
     judged_log = judge(_on(_messages(spark, base_dir), topic_filter))
     sinks = {f"{out}/rows": accepted(judged_log).schema,
              f"{out}/quarantine": judged_log.select(bad_columns).schema}
+    *log, offset = mg.MESSAGE_KEY
+    range_schema = number_ranges(judged_log, log, offset).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(mg.MESSAGE_KEY)
-        for path, schema in sinks.items():
-            stored = runner.read_sink(batch.sparkSession, path, schema, before=batch_id)
-            new = new.join(stored.select(*mg.MESSAGE_KEY), mg.MESSAGE_KEY, "left_anti")
-        judged = judge(new).persist()
+        seen = runner.read_version(batch.sparkSession, f"{out}/seen", range_schema, batch_id)
+        judged = judge(outside_ranges(batch.dropDuplicates(mg.MESSAGE_KEY), seen, log, offset)).persist()
         rows, bad = accepted(judged), judged.where(F.col("reason").isNotNull()).select(bad_columns)
         for path, part in zip(sinks, (rows, bad), strict=True):
             runner.batch_sink(path)(part, batch_id)
         judged.unpersist()
+        taken = seen.unionByName(number_ranges(batch, log, offset))
+        runner.batch_sink(f"{out}/seen")(merge_ranges(taken, [*log, "block"]), batch_id)
 
     stream = _on(runner.stream_table(spark, base_dir, "broker_messages"), topic_filter)
     runner.run_available_now(stream, handle, f"{out}/checkpoint")

@@ -48,12 +48,13 @@ def svm_train_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save the classifier, load it back and score every clean row."""
+    """Save the classifier, load it in a new session and score every clean row there."""
     model, _, _ = _train_classifier(spark, base_dir)
     path = run_dir(spark, "roundtrip_model")
     model.write().save(path)
-    everyone = md.with_label_double(_rows(spark, base_dir, need_label=False))
-    return PipelineModel.load(path).transform(everyone).select(
+    later = spark.newSession()
+    everyone = md.with_label_double(_rows(later, base_dir, need_label=False))
+    return PipelineModel.read().session(later).load(path).transform(everyone).select(
         "row_id", md.predicted_class().alias("predicted"))
 
 

@@ -44,7 +44,7 @@ def order_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     orders, fills = _logs(spark, base_dir)
     out = run_dir(spark, "order_ledger")
     ob.order_ledger(orders, fills).write.mode("error").parquet(f"{out}/status")
-    ob.order_dead_letters(orders).write.mode("error").parquet(f"{out}/dead_letter")
+    ob.order_dead_letters(orders, fills).write.mode("error").parquet(f"{out}/dead_letter")
     return spark.read.parquet(f"{out}/status")
 
 

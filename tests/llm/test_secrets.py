@@ -1,6 +1,7 @@
 import base64
 import gzip
 import random
+import tracemalloc
 from urllib.parse import quote
 
 from tickloom.llm.secrets import find_secrets, redact_secrets, scan_layers
@@ -49,6 +50,48 @@ def test_single_escaped_characters():
         assert scan_layers("a " + text) == [(2 + text.startswith('"'), 0, 2 + len(text))]
 
 
+def test_layers_with_odd_bytes_blanks_and_prefixes():
+    text = "name=caf%E9&token%3Dabcdef123456"
+    assert scan_layers(text) == [(text.index("token"), 0, len(text))]
+    for data in (f"key\t{KEY}".encode(), f"key {KEY}".encode("utf-16"), f"key {KEY}".encode("utf-16-be"),
+                 b"\xff\xfe\xfd " + KEY.encode(), gzip.compress(f"key {KEY}".encode())):
+        for prefix in ("", "data/", "a/bc/", "some-path/x_"):
+            part = prefix + b64(data)
+            assert (3, 1, 3 + len(part)) in scan_layers(f"at {part} end"), (data, prefix)
+
+
+def test_a_long_line_takes_little_memory():
+    line = '{"a": "\\u0041", "b": "' + "some words " * 300_000 + f'", "p\\u0061ssword": "hunter22{HEX}"}}'
+    tracemalloc.start()
+    found = scan_layers(line)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (line.index('p\\u0061'), 0, len(line) - 2) in found and peak < 20 * len(line)
+
+
+def test_layers_against_a_replay(spark):
+    """Secrets at random places of random layers are found, and plain words around them are not."""
+    rng = random.Random(6)
+    percent = lambda t: "".join(f"%{b:02X}" if rng.random() < 0.5 or b > 127 or b == 37 else chr(b) for b in t.encode()).replace(" ", "%20")
+    escaped = lambda t: "".join(f"\\u{ord(c):04x}" if rng.random() < 0.5 or c == "\\" else c for c in t)
+    layers = (percent, escaped, lambda t: b64(t.encode()), lambda t: b64(gzip.compress(t.encode())))
+    rows, expected = [], {}
+    for i in range(60):
+        part = f"é key {KEY} end" if i % 3 else "é key and nothing else at the end"
+        for wrap in rng.choices(layers, k=rng.randint(1, 4)):
+            part = wrap(part)
+        before = "words " * rng.randint(0, 5)
+        rows.append((i, f"{before}{part} after"))
+        expected[i] = (len(before), len(before) + len(part)) if i % 3 else None
+    for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        spans = [tuple(map(int, s.split(":")[1:])) for s in r.spans.split(",") if s.startswith("access")]
+        if expected[r.doc_id]:
+            start, end = expected[r.doc_id]
+            assert spans and all(start <= a < b <= end for a, b in spans), r
+        else:
+            assert not spans
+
+
 def test_wrapped_and_large_layers_are_read_whole():
     rng = random.Random(2)
     noise = " ".join(str(rng.random()) for _ in range(300))

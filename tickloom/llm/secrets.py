@@ -2,7 +2,7 @@
 
 A worklist starts with the text itself. Each layer is scanned, then every encoded
 part of it is decoded into a new layer, until nothing new appears; a layer seen before
-at the same place is skipped. Every decoded character remembers its place in the original text.
+at the same place is skipped. Layers know as runs where their characters come from.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ import codecs
 import hashlib
 import re
 import zlib
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,17 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _URL = re.compile(r"(?<![^\s%])[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+_PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})")
 # A whole line, since blanks may stand between a name and its value.
 _UNICODE = re.compile(r"(?<![^\n])[^\n]*?\\u[0-9A-Fa-f]{4}[^\n]*")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++={0,2})+")
 _BASE64_END = re.compile(r"[A-Za-z0-9+/_-]{16}={0,2}\s*\Z")
+# Compressed data at the start of base64 or behind a separator, such as that of a path.
+_STREAM = re.compile(r"(?:^|(?<=[+/]))(?:H4sI|e[AFJN])")
+# No secret, encoded or not, is shorter than "token=abcdef".
+_PLAIN = re.compile(rb"[\t\n\r -~]{12}")
 
 Span = tuple[int, int, int]   # start, kind, end
 
@@ -57,37 +63,56 @@ def scan(text: str) -> list[Span]:
     return sorted(found)
 
 
-Layer = tuple[str, list[tuple[int, int]]]   # text, and where each character comes from
+class Places:
+    """Where the characters of a decoded text come from, as runs of characters of equal width."""
 
+    def __init__(self):
+        self._first, self._start, self._width = array("q"), array("q"), array("q")
 
-def _percent(part: str) -> Layer | None:
-    data, places, i = bytearray(), [], 0
-    while i < len(part):
-        width = 3 if part[i] == "%" else 1
-        char = bytes.fromhex(part[i + 1:i + 3]) if width == 3 else part[i].encode()
-        data += char
-        places += [(i, i + width)] * len(char)
-        i += width
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    spans, at = [], 0
-    for char in text:
-        size = len(char.encode())
-        spans.append((places[at][0], places[at + size - 1][1]))
-        at += size
-    return text, spans
-
-
-def _escapes(part: str) -> Layer | None:
-    text, spans, at = [], [], 0
-    for match in _ESCAPE.finditer(part):
-        code = int(match[1], 16)
-        text += [part[at:match.start()], "\ufffd" if 0xD800 <= code < 0xE000 else chr(code)]   # no halves of a pair
-        spans += [*((i, i + 1) for i in range(at, match.start())), match.span()]
-        at = match.end()
-    return "".join([*text, part[at:]]), [*spans, *((i, i + 1) for i in range(at, len(part)))]
+    def add(self, first: int, start: int, width: int) -> None:
+        """The characters from ``first`` on come from ``width`` characters each, those from ``start`` on."""
+        if self._first and width == self._width[-1] and start == self._start[-1] + (first - self._first[-1]) * width:
+            return
+        self._first.append(first)
+        self._start.append(start)
+        self._width.append(width)
+
+    def span(self, i: int) -> tuple[int, int]:
+        run = bisect_right(self._first, i) - 1
+        start = self._start[run] + (i - self._first[run]) * self._width[run]
+        return start, start + self._width[run]
+
+
+Decoded = tuple[str, Places | None]   # without places, every character stands for the whole encoded part
+
+
+def _replaced(part: str, pattern: re.Pattern, decode) -> Decoded:
+    """``part`` with matches decoded in place; ``decode`` gives their characters and the width of each."""
+    text, places, at, n = [], Places(), 0, 0
+    for match in pattern.finditer(part):
+        if match.start() > at:
+            places.add(n, at, 1)
+            text.append(part[at:match.start()])
+            n += match.start() - at
+        at = match.start()
+        for char, width in decode(match[0]):
+            places.add(n, at, width)
+            text.append(char)
+            n, at = n + 1, at + width
+    if at < len(part):
+        places.add(n, at, 1)
+    return "".join([*text, part[at:]]), places
+
+
+def _percent(run: str) -> Iterator[tuple[str, int]]:
+    for char in bytes.fromhex(run.replace("%", "")).decode("utf-8", "surrogateescape"):
+        size = len(char.encode("utf-8", "surrogateescape"))
+        yield "\ufffd" if 0xD800 <= ord(char) < 0xE000 else char, 3 * size   # a byte that is no UTF-8
+
+
+def _escape(escape: str) -> Iterator[tuple[str, int]]:
+    code = int(escape[2:], 16)
+    yield "\ufffd" if 0xD800 <= code < 0xE000 else chr(code), len(escape)   # no halves of a pair
 
 
 def _unpacked(data: bytes) -> Iterator[str]:
@@ -112,18 +137,39 @@ def _unpacked(data: bytes) -> Iterator[str]:
     yield text
 
 
-def _packed(part: str) -> Iterator[Layer]:
-    body = "".join(part.split()).rstrip("=").replace("-", "+").replace("_", "/")
+def _is_compressed(start: bytes) -> bool:
+    try:
+        zlib.decompressobj(47).decompress(start)
+    except zlib.error:
+        return False
+    return True
+
+
+def _from_base64(body: str) -> bytes:
+    whole = body[:len(body) - (len(body) % 4 == 1)]
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-        texts = _unpacked(data) if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" else iter(())
-        first = next(texts, "")
-        texts = chain([first], texts) if first else [data.decode()]
-    except (binascii.Error, UnicodeDecodeError):
-        return
-    for text in texts:
-        if text.isprintable() or "\n" in text:
-            yield text, [(0, len(part))] * len(text)
+        return base64.b64decode(whole + "=" * (-len(whole) % 4), validate=True)
+    except binascii.Error:
+        return b""
+
+
+def _packed(part: str) -> Iterator[Decoded]:
+    """Texts and compressed texts in base64, also behind a path or name that looks like a part of it."""
+    body = "".join(part.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    starts = {0: 0}   # one for each way to cut the characters into fours
+    for separator in re.finditer("[+/]", body):
+        starts.setdefault(separator.end() % 4, separator.end())
+        if len(starts) == 4:
+            break
+    for start in starts.values():
+        data = _from_base64(body[start:])
+        # Without its zero bytes, UTF-16 reads as plain text wherever a secret may be.
+        for read in {data, data.replace(b"\0", b"")}:
+            if _PLAIN.search(read):
+                yield read.decode("utf-8", "replace"), None
+    for stream in _STREAM.finditer(body):
+        if _is_compressed(_from_base64(body[stream.start():stream.start() + 64])):
+            yield from ((text, None) for text in _unpacked(_from_base64(body[stream.start():])))
 
 
 def _wrapped(text: str) -> Iterator[tuple[int, str]]:
@@ -142,38 +188,46 @@ def _wrapped(text: str) -> Iterator[tuple[int, str]]:
             i = j
 
 
-def _parts(layer: str) -> Iterator[tuple[int, str, Iterable[Layer]]]:
-    """Encoded parts of a layer: place, text and the layers within."""
-    for pattern, decode, mark in ((_URL, _percent, "%"), (_UNICODE, _escapes, "\\u")):
-        if mark in layer:
-            for match in pattern.finditer(layer):
-                inner = decode(match[0])
-                yield match.start(), match[0], [inner] if inner else []
-    for match in _BASE64.finditer(layer):
+def _parts(text: str) -> Iterator[tuple[int, str, Iterable[Decoded]]]:
+    """Encoded parts of a text: place, part and what it decodes to."""
+    for around, encoded, decode, mark in ((_URL, _PERCENT, _percent, "%"), (_UNICODE, _ESCAPE, _escape, "\\u")):
+        if mark in text:
+            for match in around.finditer(text):
+                yield match.start(), match[0], [_replaced(match[0], encoded, decode)]
+    for match in _BASE64.finditer(text):
         yield match.start(), match[0], _packed(match[0])
-    for start, part in _wrapped(layer):
+    for start, part in _wrapped(text):
         yield start, part, _packed(part)
 
 
-def _inner_layers(layer: str, origin: list[tuple[int, int]] | None, seen: set) -> Iterator[Layer]:
-    """Layers within a layer that are new at their place in the original text."""
-    for base, part, layers in _parts(layer):
-        for text, places in layers:
-            if not text or text == part:
-                continue
-            ends = [(base + a, base + b) for a, b in (places[0], places[-1])]
-            if origin is not None:
-                ends = [(origin[a][0], origin[b - 1][1]) for a, b in ends]
-            key = hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest(), ends[0][0], ends[1][1]
-            if key in seen:
-                continue
-            seen.add(key)
-            if places[0] == places[-1]:
-                yield text, ends[:1] * len(text)
-            elif origin is None:
-                yield text, [(base + a, base + b) for a, b in places]
+class Layer:
+    """A text, and where it was decoded from: a part of the layer around it."""
+
+    def __init__(self, text: str, places: Places | None = None, start: int = 0, size: int = 0, around: Layer | None = None):
+        self.text, self._places, self._start, self._size, self._around = text, places, start, size, around
+
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        """The place in the outermost text of a span of this one."""
+        layer = self
+        while layer._around is not None:
+            if layer._places is None:
+                start, end = 0, layer._size
             else:
-                yield text, [(origin[base + a][0], origin[base + b - 1][1]) for a, b in places]
+                start, end = layer._places.span(start)[0], layer._places.span(end - 1)[1]
+            start, end, layer = start + layer._start, end + layer._start, layer._around
+        return start, end
+
+    def inner(self, seen: set) -> Iterator[Layer]:
+        """Layers within this one that are new at their place in the outermost text."""
+        for start, part, decoded in _parts(self.text):
+            for text, places in decoded:
+                if not text or text == part:
+                    continue
+                layer = Layer(text, places, start, len(part), self)
+                key = hashlib.sha256(text.encode()).digest(), layer.origin(0, len(text))
+                if key not in seen:
+                    seen.add(key)
+                    yield layer
 
 
 def scan_layers(text: str, plain: list[Span] | None = None) -> list[Span]:
@@ -182,15 +236,16 @@ def scan_layers(text: str, plain: list[Span] | None = None) -> list[Span]:
     ``plain`` is what ``scan`` finds in it, if that is known.
     """
     found, seen = set(scan(text) if plain is None else plain), set()
-    work = [_inner_layers(text, None, seen)]
+    work = [Layer(text).inner(seen)]
     while work:
-        inner = next(work[-1], None)
-        if inner is None:
+        layer = next(work[-1], None)
+        if layer is None:
             work.pop()
             continue
-        layer, spans = inner
-        found.update((spans[a][0], kind, spans[b - 1][1]) for a, kind, b in scan(layer))
-        work.append(_inner_layers(layer, spans, seen))
+        for a, kind, b in scan(layer.text):
+            start, end = layer.origin(a, b)
+            found.add((start, kind, end))
+        work.append(layer.inner(seen))
     return sorted(found)
 
 

@@ -1,11 +1,11 @@
 """Nearest vectors by inner product, with neighbour graphs built by NN-descent.
 
-Vectors are dealt to shards of bounded size. Each shard's graph starts from exact
-neighbours within small blocks and improves by joins: the neighbours of a vector's
-neighbours are likely neighbours of its own. A query walks every shard's graph
-greedily from a few entry points, and the shards' best are merged. One more
-coordinate gives all vectors the same length, so that near in angle is near by
-inner product.
+Near vectors lie in the same cell, and cells are cut into shards of bounded size. Each
+shard's graph starts from exact neighbours within small blocks and improves by joins: the
+neighbours of a vector's neighbours are likely neighbours of its own. A query walks the
+graphs of the cells nearest to it, greedily from its own neighbours and a few other entry
+points, and the shards' best are merged. For the cells, one more coordinate gives all vectors
+the same length, so that near in angle is near by inner product.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.tables import saved
@@ -24,11 +24,17 @@ from tickloom.sources.tables import read_table
 SHARD_VECTORS = 4096
 BLOCK_VECTORS = 256
 BLOCK_QUERIES = 1024
+# Cells are fitted on a sample of this many vectors for each. Above MAX_CELLS, cells have more shards.
+MAX_CELLS = 1024
+CELL_SAMPLE = 16
+CELL_ROUNDS = 8
+CELLS_SEARCHED = 3
 DEGREE = 20
+STARTS = 2
 ROUNDS = 4
-ENTRY_POINTS = 128
-POOL = 800
-STEP = 64
+ENTRY_POINTS = 64
+POOL = 64
+STEP = 8
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -45,7 +51,7 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
 
 
 def _block_graph(rows: pd.DataFrame, degree: int) -> pd.DataFrame:
-    vectors, ids = _matrix(rows["vector"]), rows["vec_id"].to_numpy()
+    vectors, ids = _matrix(rows["original"]), rows["vec_id"].to_numpy()
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     lists = [ids[_best(s, ids, min(degree, len(ids) - 1))] for s in scores]
@@ -55,7 +61,7 @@ def _block_graph(rows: pd.DataFrame, degree: int) -> pd.DataFrame:
 def _improve(vectors: pd.DataFrame, candidates: pd.DataFrame, degree: int) -> pd.DataFrame:
     """Keep the best of each vector's candidates."""
     vectors = vectors.sort_values("vec_id")
-    matrix, ids = _matrix(vectors["vector"]), vectors["vec_id"].to_numpy()
+    matrix, ids = _matrix(vectors["original"]), vectors["vec_id"].to_numpy()
     lists = []
     for vec_id, found in zip(candidates["vec_id"], candidates["found"], strict=True):
         at = np.searchsorted(ids, np.unique(np.concatenate(found)))
@@ -103,9 +109,11 @@ def _search(index: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
         index = index.sort_values("vec_id")
         ids, matrix = index["vec_id"].to_numpy(), _matrix(index["original"])
         links, ends = _neighbour_table(ids, index["near"])
-        entries = np.unique(np.linspace(0, len(ids) - 1, ENTRY_POINTS).astype(np.int64))
+        spread = np.linspace(0, len(ids) - 1, ENTRY_POINTS).astype(np.int64)
         for query_id, query in zip(queries["vec_id"], _matrix(queries["original"]), strict=True):
-            pool, scores = _walk(query, matrix, links, ends, entries)
+            own = np.flatnonzero(ids == query_id)
+            near = [links[ends[i]:ends[i + 1]] for i in own]
+            pool, scores = _walk(query, matrix, links, ends, np.unique(np.concatenate([spread, own, *near])))
             other = ids[pool] != query_id
             pool, scores = pool[other], scores[other]
             best = _best(scores, ids[pool], k)
@@ -125,16 +133,52 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
     return rows.where(F.size("original") == (sizes.n if sizes else 0))
 
 
-def build_graph(vectors: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
-    """Neighbour lists of ``vectors(vec_id, original)``: ``shard, vec_id, original, near``."""
-    squares = F.aggregate("original", F.lit(0.0), lambda a, x: a + x * x)
-    n, longest = vectors.agg(F.count(F.lit(1)), F.max(squares)).first()
-    rows = saved(vectors.select(
-        F.pmod(F.xxhash64("vec_id"), F.lit(-(-max(n, 1) // SHARD_VECTORS))).alias("shard"), "vec_id", "original",
-        F.concat("original", F.array(F.sqrt(F.greatest(F.lit(longest or 0.0) - squares, F.lit(0.0))))).alias("vector")), "vectors")
+def fit_cells(vectors: DataFrame, n: int) -> np.ndarray:
+    """Centres of cells of about ``SHARD_VECTORS`` of the ``n`` vectors, by k-means on a bounded sample."""
+    count = min(MAX_CELLS, -(-max(n, 1) // SHARD_VECTORS))
+    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(CELL_SAMPLE * count).select("vector").collect()
+    if not sample:
+        return np.zeros((1, 1))
+    points = np.unique(np.array([r.vector for r in sample]), axis=0)
+    centres = points[np.linspace(0, len(points) - 1, min(count, len(points))).astype(np.int64)]
+    for _ in range(CELL_ROUNDS):
+        nearest = _nearness(points, centres).argmax(axis=1)
+        centres = np.array([points[nearest == i].mean(axis=0) if (nearest == i).any() else c for i, c in enumerate(centres)])
+    return centres
+
+
+def _nearness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return points @ centres.T - (centres ** 2).sum(axis=1) / 2
+
+
+def _nearest_cells(vector: Column, centres: np.ndarray, count: int) -> Column:
+    """The ``count`` cells nearest to a vector, nearest first."""
+    @F.pandas_udf("array<long>")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list(np.argsort(-_nearness(_matrix(vectors), centres), axis=1, kind="stable")[:, :count]))
+    return nearest(vector)
+
+
+def _shard(piece: Column) -> Column:
+    return F.shiftleft("cell", 32) + piece
+
+
+def _parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+    """``cell`` and into how many parts of about ``size`` its rows are cut; as many rows as there are cells."""
+    return F.broadcast(rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / size).alias(name)))
+
+
+def _numbers(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
+def build_graph(rows: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
+    """Neighbour lists of ``rows(shard, vec_id, original)`` by inner product, as ``shard, vec_id, near``."""
     schema = "shard long, vec_id long, near array<long>"
-    blocks = F.pmod(F.hash("vec_id"), F.lit(SHARD_VECTORS // BLOCK_VECTORS))
-    graph = saved(rows.groupBy("shard", blocks).applyInPandas(partial(_block_graph, degree=degree), schema), "graph")
+    # Every vector starts in several blocks, so that links lead from each block to all others.
+    dealt = rows.select("shard", "vec_id", "original", F.posexplode(F.array([
+        F.pmod(F.hash("vec_id", F.lit(i)), F.lit(SHARD_VECTORS // BLOCK_VECTORS)) for i in range(STARTS)])))
+    graph = saved(dealt.groupBy("shard", "pos", "col").applyInPandas(partial(_block_graph, degree=degree), schema), "graph")
     for _ in range(rounds):
         links = graph.select("shard", "vec_id", F.explode("near").alias("via"))
         both = links.union(links.select("shard", F.col("via").alias("vec_id"), F.col("vec_id").alias("via"))).distinct()
@@ -142,23 +186,9 @@ def build_graph(vectors: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS)
         candidates = both.join(further, ["shard", "via"]) \
             .select("shard", "vec_id", F.array_append("near", F.col("via")).alias("near")) \
             .groupBy("shard", "vec_id").agg(F.collect_list("near").alias("found"))
-        graph = saved(rows.select("shard", "vec_id", "vector").groupBy("shard").cogroup(candidates.groupBy("shard"))
+        graph = saved(rows.select("shard", "vec_id", "original").groupBy("shard").cogroup(candidates.groupBy("shard"))
                       .applyInPandas(partial(_improve, degree=degree), schema), "graph")
-    return rows.select("shard", "vec_id", "original").join(graph.drop("shard"), "vec_id", "left") \
-        .withColumn("near", F.coalesce("near", F.array().cast("array<long>")))
-
-
-def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` vectors of a graph nearest to each of ``queries(vec_id, original)``, but not itself."""
-    n_blocks = -(-max(queries.count(), 1) // BLOCK_QUERIES)
-    asked = queries.select("vec_id", "original", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias("block"))
-    n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_shards - 1).cast("long"))))
-    held = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
-    found = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")) \
-        .applyInPandas(partial(_search, k=k), "query_id long, vec_id long, score double")
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.select("query_id", F.row_number().over(ranked).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return graph
 
 
 def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id",
@@ -171,8 +201,33 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, id_col: str
     once. ``is_query`` is a condition on ``vec_id``.
     """
     ship_package(vectors.sparkSession)
-    index = saved(build_graph(usable_vectors(vectors, id_col, vector_col)), "index")
-    return search(index, index.where(is_query), k)
+    usable = saved(usable_vectors(vectors, id_col, vector_col), "vectors")
+    squares = F.aggregate("original", F.lit(0.0), lambda a, x: a + x * x)
+    longest = F.lit(usable.agg(F.max(squares)).first()[0] or 0.0)
+    # Of equal vectors, no query can have more than the first k besides itself.
+    copies = Window.partitionBy("original").orderBy("vec_id")
+    distinct = usable.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k + 1).select(
+        "vec_id", "original", F.concat("original", F.array(F.sqrt(F.greatest(longest - squares, F.lit(0.0))))).alias("vector"))
+    distinct = saved(distinct, "distinct")
+    centres = fit_cells(distinct, distinct.count())
+
+    placed = saved(distinct.withColumn("cell", _nearest_cells(F.col("vector"), centres, 1)[0]), "placed")
+    pieces = _parts(placed, SHARD_VECTORS, "pieces")
+    rows = saved(placed.join(pieces, "cell").withColumn("shard", _shard(F.pmod(F.xxhash64("vec_id"), "pieces"))), "rows")
+    index = rows.select("cell", "shard", "vec_id", "original").join(build_graph(rows).drop("shard"), "vec_id", "left") \
+        .withColumn("near", F.coalesce("near", F.array().cast("array<long>")))
+
+    # A query as long as all vectors points at the cells with its largest inner products.
+    scaled = F.concat(F.transform("original", lambda x: x * F.sqrt(longest / squares)), F.array(F.lit(0.0)))
+    asked = saved(usable.where(is_query).withColumn("cell", F.explode(_nearest_cells(scaled, centres, CELLS_SEARCHED))), "queries")
+    blocks = _parts(asked, BLOCK_QUERIES, "blocks")
+    asked = asked.join(blocks, "cell").join(pieces, "cell").withColumn("piece", _numbers("pieces")).select(
+        _shard(F.col("piece")).alias("shard"), F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "original")
+    held = index.join(blocks, "cell").withColumn("block", _numbers("blocks")).select("shard", "block", "vec_id", "original", "near")
+    found = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")) \
+        .applyInPandas(partial(_search, k=k), "query_id long, vec_id long, score double")
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.select("query_id", F.row_number().over(ranked).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import numpy as np
 
+from tickloom.llm import neighbours
 from tickloom.llm.neighbours import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, score int"
@@ -28,6 +29,19 @@ def test_recall_against_brute_force(spark):
     assert len(found) == 20 * len(expected) and hits >= 0.95 * len(found)
 
 
+def test_recall_without_clusters(spark, monkeypatch):
+    """Evenly spread vectors have neighbours in most cells; one far longer vector has a cell of its own."""
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 512)
+    data = np.random.default_rng(2).normal(size=(5000, 24)).astype(np.float32)
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    data[7] *= 50
+    vectors = dict(enumerate(data.tolist()))
+    found = nearest_vectors(spark.createDataFrame([(i, v, 0) for i, v in vectors.items()], SCHEMA), "vec_id % 20 = 0").collect()
+    expected = brute_force(vectors, range(0, len(vectors), 20), 20)
+    hits = sum(r.vec_id in {i for i, _ in expected[r.query_id]} for r in found)
+    assert len(found) == 20 * len(expected) and hits >= 0.93 * len(found)
+
+
 def test_odd_vectors_and_few_candidates(spark):
     nan, inf = float("nan"), float("inf")
     vectors = {0: [1.0, 0.0], 1: [2.0, 1.0], 2: [2.0, -1.0], 3: [-1.0, 0.0], 20: [0.5, 0.5]}

@@ -6,10 +6,15 @@ neighbours of a vector's neighbours are likely neighbours of its own. A query wa
 graphs of the cells nearest to it, greedily from its own neighbours and a few other entry
 points, and the shards' best are merged. For the cells, one more coordinate gives all vectors
 the same length, so that near in angle is near by inner product.
+
+How many cells a query visits and how far it walks depends on the vectors: where they form
+clusters little is enough, where they are spread evenly it takes much more. Both are chosen
+by what a bounded sample of queries finds of its true neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -28,13 +33,18 @@ BLOCK_QUERIES = 1024
 MAX_CELLS = 1024
 CELL_SAMPLE = 16
 CELL_ROUNDS = 8
-CELLS_SEARCHED = 3
 DEGREE = 20
 STARTS = 2
 ROUNDS = 4
 ENTRY_POINTS = 64
-POOL = 64
-STEP = 8
+# Pools to choose from. A walk with the last one ends only when it has seen all that the graph links.
+POOLS = (64, 192, 576, 2 * SHARD_VECTORS)
+STEPS = 8
+# True neighbours are computed for so many queries; the cells visited must hold the first share
+# of them, and the walks find the second.
+SAMPLE_QUERIES = 128
+HELD = 0.985
+FOUND = 0.965
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -68,7 +78,7 @@ def _improve(vectors: pd.DataFrame, candidates: pd.DataFrame, degree: int) -> pd
         own = np.searchsorted(ids, vec_id)
         at = at[at != own]
         lists.append(ids[at[_best(matrix[at] @ matrix[own], ids[at], degree)]])
-    return pd.DataFrame({"shard": candidates["shard"], "vec_id": candidates["vec_id"], "near": lists})
+    return candidates[["shard", "vec_id"]].assign(near=pd.Series(lists, candidates.index, dtype=object))
 
 
 def _neighbour_table(ids: np.ndarray, near: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -81,20 +91,20 @@ def _neighbour_table(ids: np.ndarray, near: pd.Series) -> tuple[np.ndarray, np.n
 
 
 def _walk(query: np.ndarray, matrix: np.ndarray, links: np.ndarray, ends: np.ndarray,
-          entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy search: expand the nearest vectors until none of the pool is left to expand."""
+          entries: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy search: expand the nearest vectors until none of a pool of ``size`` is left to expand."""
     seen = np.zeros(len(matrix), dtype=bool)
     done = np.zeros(len(matrix), dtype=bool)
     seen[entries] = True
     pool, scores = entries, matrix[entries] @ query
     while True:
-        if len(pool) > POOL:
-            top = np.argpartition(-scores, POOL)[:POOL]
+        if len(pool) > size:
+            top = np.argpartition(-scores, size)[:size]
             pool, scores = pool[top], scores[top]
         fresh = np.flatnonzero(~done[pool])
         if not len(fresh):
             return pool, scores
-        fresh = pool[fresh[np.argsort(-scores[fresh])[:STEP]]]
+        fresh = pool[fresh[np.argsort(-scores[fresh])[:size // STEPS]]]
         done[fresh] = True
         found = np.concatenate([links[ends[i]:ends[i + 1]] for i in fresh])
         found = np.unique(found[~seen[found]])
@@ -102,7 +112,7 @@ def _walk(query: np.ndarray, matrix: np.ndarray, links: np.ndarray, ends: np.nda
         pool, scores = np.concatenate([pool, found]), np.concatenate([scores, matrix[found] @ query])
 
 
-def _search(index: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+def _search(index: pd.DataFrame, queries: pd.DataFrame, k: int, pool_size: int) -> pd.DataFrame:
     """The best ``k`` of one shard for each query of a block."""
     columns = {"query_id": [], "vec_id": [], "score": []}
     if len(index) and len(queries):
@@ -113,7 +123,7 @@ def _search(index: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
         for query_id, query in zip(queries["vec_id"], _matrix(queries["original"]), strict=True):
             own = np.flatnonzero(ids == query_id)
             near = [links[ends[i]:ends[i + 1]] for i in own]
-            pool, scores = _walk(query, matrix, links, ends, np.unique(np.concatenate([spread, own, *near])))
+            pool, scores = _walk(query, matrix, links, ends, np.unique(np.concatenate([spread, own, *near])), pool_size)
             other = ids[pool] != query_id
             pool, scores = pool[other], scores[other]
             best = _best(scores, ids[pool], k)
@@ -191,6 +201,61 @@ def build_graph(rows: DataFrame, degree: int = DEGREE, rounds: int = ROUNDS) ->
     return graph
 
 
+def true_neighbours(vectors: DataFrame, sample: pd.DataFrame, k: int) -> pd.DataFrame:
+    """``query_id, cell, score`` of the ``k`` nearest others of a few queries, by comparing all vectors."""
+    if not len(sample):
+        return pd.DataFrame({"query_id": [], "cell": [], "score": []})
+    ids, matrix = sample["vec_id"].to_numpy(), _matrix(sample["original"])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            others, cells = batch["vec_id"].to_numpy(), batch["cell"].to_numpy()
+            for query_id, scores in zip(ids, matrix @ _matrix(batch["original"]).T, strict=True):
+                scores[others == query_id] = -np.inf
+                best = _best(scores, others, k)
+                best = best[scores[best] > -np.inf]
+                yield pd.DataFrame({"query_id": query_id, "vec_id": others[best], "cell": cells[best], "score": scores[best]})
+
+    found = vectors.select("vec_id", "original", "cell").mapInPandas(compare, "query_id long, vec_id long, cell long, score double")
+    return _first(found, k).select("query_id", "cell", "score").toPandas()
+
+
+def cells_needed(true: pd.DataFrame, sample: pd.DataFrame, centres: np.ndarray) -> int:
+    """How many of its nearest cells a query visits to meet the share ``HELD`` of true neighbours."""
+    if not len(true):
+        return 1
+    order = np.argsort(-_nearness(_matrix(sample["vector"]), centres), axis=1, kind="stable")
+    place = np.argsort(order, axis=1)
+    row = pd.Series(np.arange(len(sample)), sample["vec_id"])
+    places = place[row[true["query_id"]].to_numpy(), true["cell"].to_numpy()]
+    return int(np.sort(places)[int(np.ceil(HELD * len(places))) - 1]) + 1
+
+
+def share_found(found: pd.DataFrame, true: pd.DataFrame) -> float:
+    """Share of true neighbours for which a search has one that is as near."""
+    last = found["query_id"].map(true.groupby("query_id")["score"].min())
+    return float((found["score"] >= last - 1e-9 * last.abs()).sum()) / max(1, len(true))
+
+
+def _first(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each query with their rank."""
+    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+
+
+def _search_cells(index: DataFrame, pieces: DataFrame, queries: DataFrame, centres: np.ndarray, cells: int, k: int,
+                  pool_size: int) -> DataFrame:
+    """The best ``k`` that each query meets in the ``cells`` nearest to it."""
+    asked = saved(queries.select("vec_id", "original", F.explode(_nearest_cells(F.col("vector"), centres, cells)).alias("cell")), "asked")
+    blocks = _parts(asked, BLOCK_QUERIES, "blocks")
+    asked = asked.join(blocks, "cell").join(pieces, "cell").withColumn("piece", _numbers("pieces")).select(
+        _shard(F.col("piece")).alias("shard"), F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "original")
+    held = index.join(blocks, "cell").withColumn("block", _numbers("blocks")).select("shard", "block", "vec_id", "original", "near")
+    found = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")) \
+        .applyInPandas(partial(_search, k=k, pool_size=pool_size), "query_id long, vec_id long, score double")
+    return _first(found, k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest other vectors of each row that fulfils ``is_query``.
@@ -217,17 +282,21 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, id_col: str
     index = rows.select("cell", "shard", "vec_id", "original").join(build_graph(rows).drop("shard"), "vec_id", "left") \
         .withColumn("near", F.coalesce("near", F.array().cast("array<long>")))
 
+    index = saved(index, "index")
+
     # A query as long as all vectors points at the cells with its largest inner products.
     scaled = F.concat(F.transform("original", lambda x: x * F.sqrt(longest / squares)), F.array(F.lit(0.0)))
-    asked = saved(usable.where(is_query).withColumn("cell", F.explode(_nearest_cells(scaled, centres, CELLS_SEARCHED))), "queries")
-    blocks = _parts(asked, BLOCK_QUERIES, "blocks")
-    asked = asked.join(blocks, "cell").join(pieces, "cell").withColumn("piece", _numbers("pieces")).select(
-        _shard(F.col("piece")).alias("shard"), F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "original")
-    held = index.join(blocks, "cell").withColumn("block", _numbers("blocks")).select("shard", "block", "vec_id", "original", "near")
-    found = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")) \
-        .applyInPandas(partial(_search, k=k), "query_id long, vec_id long, score double")
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.select("query_id", F.row_number().over(ranked).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    queries = saved(usable.where(is_query).withColumn("vector", scaled), "queries")
+    sample = queries.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_QUERIES).toPandas()
+    true = true_neighbours(placed, sample, k)
+    cells = cells_needed(true, sample, centres)
+    asked = queries.where(F.col("vec_id").isin(sample["vec_id"].tolist()))
+    for pool_size in POOLS[:-1]:
+        if share_found(_search_cells(index, pieces, asked, centres, cells, k, pool_size).toPandas(), true) >= FOUND:
+            break
+    else:
+        pool_size = POOLS[-1]
+    return _search_cells(index, pieces, queries, centres, cells, k, pool_size)
 
 
 def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:

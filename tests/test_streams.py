@@ -102,3 +102,25 @@ def test_live_rows_go_on_from_the_history(spark, small_dir, tmp_path):
         if r["orig_time"] >= feed_streams.LIVE_FROM:
             expected.append((r["channel"], r["seq"], r["orig_time"], seen[r["channel"]]))
     assert as_multiset(found.collect()) == as_multiset(expected) and expected
+
+
+def _in_a_folder(base_dir, tmp_path, table):
+    """A dataset folder whose table is a folder of two files."""
+    rows = pq.read_table(os.path.join(base_dir, f"{table}.parquet"))
+    folder, half = tmp_path / f"{table}.parquet", rows.num_rows // 2
+    folder.mkdir()
+    for i, part in enumerate((rows[:half], rows[half:])):
+        pq.write_table(part, folder / f"part-{i}.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("job, table", [
+    (feed_streams.daily_index_stream, "feed_ticks")])
+def test_streamed_table_may_be_a_folder(spark, small_dir, tmp_path, job, table):
+    found = job(spark, _in_a_folder(small_dir, tmp_path, table)).collect()
+    assert found and as_multiset(found) == as_multiset(job(spark, small_dir).collect())
+
+
+def test_stream_without_rows(spark, small_dir, tmp_path):
+    pq.write_table(pq.read_table(os.path.join(small_dir, "feed_ticks.parquet"))[:0], tmp_path / "feed_ticks.parquet")
+    assert feed_streams.daily_index_stream(spark, str(tmp_path)).collect() == []

@@ -116,7 +116,8 @@ def _in_a_folder(base_dir, tmp_path, table):
 
 @pytest.mark.parametrize("job, table", [
     (feed_streams.daily_index_stream, "feed_ticks"),
-    (feed_streams.feed_order_execution_capture, "feed_ticks")])
+    (feed_streams.feed_order_execution_capture, "feed_ticks"),
+    (feed_streams.state_warmup, "feed_ticks")])
 def test_streamed_table_may_be_a_folder(spark, small_dir, tmp_path, job, table):
     found = job(spark, _in_a_folder(small_dir, tmp_path, table)).collect()
     assert found and as_multiset(found) == as_multiset(job(spark, small_dir).collect())

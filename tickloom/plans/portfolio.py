@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.tables import read_table
+from tickloom.sources.tables import read_table, stored
 
 LINEAR_COEF = -0.01
 BUDGET = 1.0
@@ -46,7 +46,9 @@ FROM obj
 
 
 def _weights(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "candidate_weights").dropDuplicates(["candidate_id", "asset"])
+    """One row per candidate and asset; a candidate's rows lie in one partition."""
+    return read_table(spark, base_dir, "candidate_weights").repartition("candidate_id") \
+        .dropDuplicates(["candidate_id", "asset"])
 
 
 def _cov(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,10 +66,14 @@ def linear_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def candidate_objectives(w: DataFrame, cov: DataFrame) -> DataFrame:
-    """``x'Qx + linear`` per candidate: self-join of its weights on the covariance pairs."""
+    """``x'Qx + linear`` per candidate: the pairs of its weights, joined with the covariances.
+
+    Pairs are made where a candidate's weights lie, so with covariances that fit a broadcast
+    only the weights are shuffled.
+    """
     a = w.select("candidate_id", F.col("asset").alias("asset_i"), F.col("weight").alias("wi"))
     b = w.select("candidate_id", F.col("asset").alias("asset_j"), F.col("weight").alias("wj"))
-    pairs = a.join(cov, "asset_i").join(b, ["candidate_id", "asset_j"])
+    pairs = a.join(b, "candidate_id").join(cov, ["asset_i", "asset_j"])
     quad = pairs.groupBy("candidate_id").agg(F.sum(F.col("q") * F.col("wi") * F.col("wj")).alias("_q"))
     even = (F.substring("asset", -1, 1).cast("int") % 2) == 0
     lin = w.groupBy("candidate_id").agg(
@@ -78,7 +84,7 @@ def candidate_objectives(w: DataFrame, cov: DataFrame) -> DataFrame:
 
 def quadratic_form(spark: SparkSession, base_dir: str) -> DataFrame:
     """Objective per candidate; ``best`` marks the minimum (sense 1), ties to smaller id."""
-    obj = candidate_objectives(_weights(spark, base_dir), _cov(spark, base_dir))
+    obj = stored(candidate_objectives(_weights(spark, base_dir), _cov(spark, base_dir)), "objectives")
     best = obj.agg(F.min_by("candidate_id", F.struct("objective", "candidate_id")).alias("_b"))
     best_id = best.collect()[0]["_b"]
     return obj.withColumn("best", F.col("candidate_id") == F.lit(best_id))

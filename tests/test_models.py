@@ -1,8 +1,10 @@
 """Kernel features: the map's inner products, and classes that no straight line separates."""
 
 import os
+from threading import Barrier
 
 import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -24,3 +26,20 @@ def test_inner_products_approximate_the_kernel(spark):
 def test_held_out_accuracy(spark, data_root):
     rows = models.svm_kernel_features(spark, os.path.join(data_root, "sf0.01")).collect()
     assert sum(r.label == r.predicted for r in rows) >= 0.62 * len(rows) > 0
+
+
+class Meeting(Estimator):
+    """Made up for the test: fits only while another one does."""
+
+    def __init__(self, barrier):
+        super().__init__()
+        self._barrier = barrier
+
+    def _fit(self, rows):
+        self._barrier.wait()
+        return rows.count()
+
+
+def test_models_are_fitted_at_the_same_time(spark):
+    barrier = Barrier(2, timeout=20)
+    assert md.fit_together((Meeting(barrier), spark.range(3)), (Meeting(barrier), spark.range(5))) == [3, 5]

@@ -14,10 +14,12 @@
 from __future__ import annotations
 
 import math
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import GBTClassifier, LinearSVC, OneVsRest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -178,7 +180,7 @@ def one_class_scores(rows: DataFrame, nu: float = 0.5, relative_error: float = 1
 def gbt_classifier(max_trees: int = 75, depth: int = 5, n_classes: int = 3) -> OneVsRest:
     per_class = max(1, max_trees // n_classes)
     gbt = GBTClassifier(featuresCol="vec", maxIter=per_class, maxDepth=depth, seed=7)
-    return OneVsRest(classifier=gbt, featuresCol="vec", labelCol="label_d")
+    return OneVsRest(classifier=gbt, featuresCol="vec", labelCol="label_d", parallelism=n_classes)
 
 
 def gbt_regressor(max_trees: int = 50, depth: int = 5) -> GBTRegressor:
@@ -186,6 +188,15 @@ def gbt_regressor(max_trees: int = 50, depth: int = 5) -> GBTRegressor:
                         seed=7, predictionCol="predicted_value")
 
 
+def fit_together(*jobs: tuple[Estimator, DataFrame]) -> list[Model]:
+    """Fit several estimators at the same time, each on its own rows.
+
+    Boosting is a long row of short jobs, so one model alone leaves most cores idle.
+    """
+    with ThreadPool(len(jobs)) as pool:
+        return pool.map(inheritable_thread_target(lambda job: job[0].fit(job[1])), jobs, chunksize=1)
+
+
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """Nodes of a saved tree-ensemble model as a table; leaf values carry the tree weight."""
     data = spark.read.parquet(f"{model_path}/data")

@@ -105,14 +105,15 @@ def svm_one_class(spark: SparkSession, base_dir: str) -> DataFrame:
 def _train_boosted(spark: SparkSession, base_dir: str):
     rows = md.with_label_double(_rows(spark, base_dir, need_label=False))
     train, test = md.split(rows)
-    train = train.cache()
-    clf = md.gbt_classifier().fit(train.where(F.col("label").isNotNull()))
-    reg = md.gbt_regressor().fit(train)
-    return clf, reg, train, test
+    # A stored table is read in about as many parts as there are cores, so the many short
+    # passes over it don't each start a task per shuffle partition.
+    train = stored(train.select("vec", "label_d", "target"), "boost-rows")
+    clf, reg = md.fit_together((md.gbt_classifier(), train.where(F.col("label_d").isNotNull())), (md.gbt_regressor(), train))
+    return clf, reg, test
 
 
 def boost_train(spark: SparkSession, base_dir: str) -> DataFrame:
-    clf, reg, _, test = _train_boosted(spark, base_dir)
+    clf, reg, test = _train_boosted(spark, base_dir)
     path = run_dir(spark, "boost")
     clf.write().save(f"{path}/classifier")
     reg.write().save(f"{path}/regressor")
@@ -123,7 +124,7 @@ def boost_train(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def boost_predict(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, reg, _, _ = _train_boosted(spark, base_dir)
+    _, reg, _ = _train_boosted(spark, base_dir)
     path = run_dir(spark, "boost_regressor")
     reg.write().save(path)
     loaded = GBTRegressionModel.load(path)
@@ -132,7 +133,7 @@ def boost_predict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def boost_dump(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, reg, _, _ = _train_boosted(spark, base_dir)
+    _, reg, _ = _train_boosted(spark, base_dir)
     path = run_dir(spark, "boost_dump")
     reg.write().save(path)
     return md.tree_nodes(spark, path)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.flags import CONDITION_BITS
-from tickloom.operators.orderbook import fold_histories, order_histories
+from tickloom.operators.orderbook import fold_histories, folded_events, order_histories
 from tickloom.operators.ordered import bucketed_running
 from tickloom.sources.tables import stored
 
@@ -31,7 +31,7 @@ def level_changes(order_log: DataFrame, fill_log: DataFrame) -> DataFrame:
     ``moves`` holds the price and the change in quantity of one or two levels. ``src`` is 0
     for orders and 1 for fills.
     """
-    events = fold_histories(order_histories(order_log, fill_log)).select("symbol", F.explode("st.out").alias("e")) \
+    events = folded_events(fold_histories(order_histories(order_log, fill_log))).select("symbol", F.col("o").alias("e")) \
         .where(F.col("e.cond").bitwiseAND(CONDITION_BITS["hidden"]) == 0)
     after, before = F.col("e.open"), F.col("e.prev_open")
     same = F.array(F.struct(F.col("e.price").alias("price"), (after - before).alias("qty")))

@@ -105,10 +105,8 @@ def svm_one_class(spark: SparkSession, base_dir: str) -> DataFrame:
 def _train_boosted(spark: SparkSession, base_dir: str):
     rows = md.with_label_double(_rows(spark, base_dir, need_label=False))
     train, test = md.split(rows)
-    # A stored table is read in about as many parts as there are cores, so the many short
-    # passes over it don't each start a task per shuffle partition.
-    train = stored(train.select("vec", "label_d", "target"), "boost-rows")
-    clf, reg = md.fit_together((md.gbt_classifier(), train.where(F.col("label_d").isNotNull())), (md.gbt_regressor(), train))
+    train = train.cache()
+    clf, reg = md.fit_together((md.gbt_classifier(), train.where(F.col("label").isNotNull())), (md.gbt_regressor(), train))
     return clf, reg, test
 
 

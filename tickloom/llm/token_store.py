@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.pieces import PieceEncoder
+from tickloom.llm.text_columns import ColumnEncoder
 from tickloom.llm.workers import kept_model
 from tickloom.session import run_dir, ship_package
 from tickloom.sources.tables import read_table
@@ -41,38 +41,10 @@ _BLOCK_SCHEMA = ("block long, first_id long, last_id long, dictionary_hash strin
                  "n_tokens array<long>, ends array<long>, frames binary")
 
 
-def _encoder(path: str) -> PieceEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-
-    opens = np.array([(tokenizer.id_to_token(i) or "").startswith("\u0120")
-                      for i in range(tokenizer.get_vocab_size())])
-
-    def encode(texts: Sequence[str]) -> list[bytes]:
-        # Words with a space before them alone are encoded as one text: a token that
-        # opens with a space (written as U+0120) is the first of its word.
-        words = [t for t in texts if len(t) > 1 and t[0] == " " and t.count(" ") == 1
-                 and not t[1].isspace() and not t[-1].isspace()]
-        known: dict[str, bytes] = {}
-        if words:
-            ids = np.array(tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
-            packed, cuts = ids.tobytes(), [*(4 * np.flatnonzero(opens[ids])).tolist(), 4 * len(ids)]
-            known = {w: packed[a:b] for w, a, b in zip(words, cuts[:-1], cuts[1:], strict=True)}
-        rest = [t for t in texts if t not in known]
-        found = tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        known.update((t, np.array(f.ids, "<u4").tobytes()) for t, f in zip(rest, found, strict=True))
-        return [known[t] for t in texts]
-
-    return PieceEncoder(encode)
-
-
-def _serialized(texts: Sequence[str | None], path: str, end_id: int) -> Iterator[bytes]:
+def _serialized(texts: pa.Array, path: str, end_id: int) -> Iterator[bytes]:
     """Ids of each text and the end id, as little-endian unsigned 32-bit integers."""
     end = np.array([end_id], dtype="<u4").tobytes()
-    return (ids + end for ids in kept_model(_encoder, path)(texts))
+    return (ids + end for ids in kept_model(ColumnEncoder, path)(texts))
 
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
@@ -86,7 +58,7 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID,
     keys = short.select("key").distinct().orderBy("key").limit(SAMPLE_DOCUMENTS)
     sample = short.join(F.broadcast(keys), "key").groupBy("key").agg(F.min("text").alias("text")) \
         .orderBy("key").collect()
-    rows = list(_serialized([r.text for r in sample], tokenizer_path, end_id))
+    rows = list(_serialized(pa.array([r.text for r in sample], pa.string()), tokenizer_path, end_id))
     try:
         return zstandard.train_dictionary(size, rows).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -116,8 +88,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, end_id: int, dictionary:
         return pa.RecordBatch.from_pylist([row], schema)
 
     for batch in batches:
-        texts = (t.as_py() for t in batch.column(1))
-        for doc_id, packed in zip(batch.column(0).to_pylist(), _serialized(texts, path, end_id), strict=True):
+        for doc_id, packed in zip(batch.column(0).to_pylist(), _serialized(batch.column(1), path, end_id), strict=True):
             ids.append(doc_id)
             counts.append(len(packed) // 4)
             frames.append(compress(packed))
